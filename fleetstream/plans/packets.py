@@ -30,3 +30,69 @@ def merge_packet_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_
     counts = packet_counts(spark, data_dir, zone)
     stored = inputs.table(spark, data_dir, "packet_counters")
     return counters.merge_once(stored, counts, counters.PACKET_COUNTER_COLUMNS)
+
+
+# The packet jobs restated in SQL (DuckDB dialect) over the tables registered
+# as views under their names; the test suite checks the jobs against them.
+# Asia/Shanghai has kept UTC+8 without daylight saving since 1991, so the
+# local day is the UTC time plus eight hours.
+_CLASSIFIED = """
+WITH d AS (
+  SELECT * FROM packets QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+c AS (
+  SELECT partition, "offset", device_id,
+         device_id IS NULL AND base_info IS NULL AND work_status IS NULL AS undecodable,
+         coalesce(list_contains(map_keys(base_info), 'kmxTimeStamp3'), false) AS has_code,
+         CASE WHEN regexp_full_match(base_info['kmxTimeStamp3'], '[+-]?[0-9]+')
+              THEN try_cast(base_info['kmxTimeStamp3'] AS INTEGER) END AS code,
+         CASE WHEN regexp_full_match(base_info['MsgTime@long'], '[+-]?[0-9]+')
+              THEN try_cast(base_info['MsgTime@long'] AS BIGINT) END AS ms,
+         work_status['TY_0002_00_1193_2@string'][1] AS faults_text
+  FROM d),
+k AS (
+  SELECT *, (code = 18 OR code > 10000) AS kept,
+         CASE WHEN try(json_type(faults_text)) = 'ARRAY' THEN json_array_length(faults_text) END AS faults,
+         strftime(epoch_ms(ms) + INTERVAL 8 HOUR, '%Y-%m-%d') AS day
+  FROM c),
+r AS (
+  SELECT *, CASE WHEN undecodable THEN 'undecodable'
+                 WHEN has_code AND code IS NULL THEN 'bad_code'
+                 WHEN NOT coalesce(kept, false) THEN NULL
+                 WHEN ms IS NULL THEN 'bad_time'
+                 WHEN code = 18 AND faults IS NULL THEN 'bad_faults' END AS reason
+  FROM k)
+"""
+
+PARSED_PACKETS_SQL = _CLASSIFIED + """
+SELECT partition, "offset", device_id AS vclid, day AS datetime,
+       CASE WHEN code = 18 THEN 'FC' ELSE 'HB' END AS type,
+       CASE WHEN code = 18 THEN faults ELSE 1 END AS n,
+       device_id || day || CASE WHEN code = 18 THEN 'FC' ELSE 'HB' END AS flag
+FROM r
+WHERE reason IS NULL AND kept AND NOT undecodable AND (CASE WHEN code = 18 THEN faults ELSE 1 END) >= 1
+"""
+
+PACKET_REJECTS_SQL = _CLASSIFIED + """
+SELECT partition, "offset", reason FROM r WHERE reason IS NOT NULL
+"""
+
+PACKET_COUNTS_SQL = f"""
+SELECT vclid, datetime, type, CAST(sum(n) AS BIGINT) AS amount, vclid || datetime || type AS flag
+FROM ({PARSED_PACKETS_SQL}) p
+GROUP BY vclid, datetime, type
+"""
+
+MERGED_PACKET_COUNTERS_SQL = f"""
+WITH new AS ({PACKET_COUNTS_SQL})
+SELECT coalesce(s.flag, n.flag) AS flag, coalesce(s.vclid, n.vclid) AS vclid,
+       coalesce(s.datetime, n.datetime) AS datetime, coalesce(s.type, n.type) AS type,
+       CAST(coalesce(s.amount, 0) + coalesce(n.amount, 0) AS BIGINT) AS amount
+FROM packet_counters s FULL OUTER JOIN new n ON s.flag = n.flag
+"""
+
+SQL = {
+    "parse_packets": PARSED_PACKETS_SQL,
+    "packet_rejects": PACKET_REJECTS_SQL,
+    "packet_counts": PACKET_COUNTS_SQL,
+    "merge_packet_counts": MERGED_PACKET_COUNTERS_SQL,
+}
