@@ -69,23 +69,24 @@ def wall_clock_to_instant(clock: Column, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def format_clock(clock: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of a wall clock."""
-    return F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(clock), F.month(clock),
-                           F.dayofmonth(clock), F.hour(clock), F.minute(clock), F.second(clock))
+    """``yyyy-MM-dd HH:mm:ss`` text of a wall clock; null for null."""
+    return F.when(clock.isNotNull(), F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(clock), F.month(clock),
+                           F.dayofmonth(clock), F.hour(clock), F.minute(clock), F.second(clock)))
 
 
 def format_day(clock: Column) -> Column:
-    """``yyyy-MM-dd`` text of a wall clock."""
-    return F.format_string("%04d-%02d-%02d", F.year(clock), F.month(clock), F.dayofmonth(clock))
+    """``yyyy-MM-dd`` text of a wall clock; null for null."""
+    return F.when(clock.isNotNull(),
+                  F.format_string("%04d-%02d-%02d", F.year(clock), F.month(clock), F.dayofmonth(clock)))
 
 
 def format_utc_iso(instant: Column) -> Column:
-    """``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'`` text of an instant in UTC."""
+    """``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'`` text of an instant in UTC; null for null."""
     clock = utc_wall_clock(instant)
     millis = F.timestamp_diff("MILLISECOND", F.date_trunc("second", clock), clock)
-    return F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.%03dZ", F.year(clock), F.month(clock),
+    return F.when(instant.isNotNull(), F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.%03dZ", F.year(clock), F.month(clock),
                            F.dayofmonth(clock), F.hour(clock), F.minute(clock), F.second(clock),
-                           millis)
+                           millis))
 
 
 def local_day(instant: Column, zone: str = DEFAULT_ZONE) -> Column:
