@@ -78,3 +78,121 @@ def recent_points(spark: SparkSession, data_dir: str, hours: int = 72,
     """GPS points of the last ``hours`` hours before ``as_of``."""
     return time_ops.recent(_points(spark, data_dir, zone), hours, as_of).select(
         *frame_ops.TRACK_POINT_COLUMNS)
+
+
+# The frame jobs restated in SQL (DuckDB dialect) over the tables registered
+# as views under their names; the test suite checks the jobs against them.
+# Asia/Shanghai has kept UTC+8 without daylight saving since 1991.
+def _signal(name: str) -> str:
+    return f"'$.Parameter.\"{name}\"'"
+
+
+def _first_value(name: str) -> str:
+    return f"'$.Parameter.\"{name}\"[0].Value'"
+
+
+def _reading_sql(name: str) -> str:
+    path = _first_value(name)
+    return (f"CASE WHEN json_type(doc, {path}) = 'VARCHAR' "
+            f"AND regexp_full_match(doc->>{path}, '-?[0-9]+(\\.[0-9]+)?') THEN CAST(doc->>{path} AS DOUBLE) "
+            f"WHEN json_type(doc, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"AND abs(CAST(doc->>{path} AS DOUBLE)) < 1e7 THEN CAST(doc->>{path} AS DOUBLE) ELSE 0.0 END")
+
+
+def _empty_sql(name: str) -> str:
+    return (f"coalesce(json_type(doc, {_signal(name)}) = 'ARRAY' "
+            f"AND json_array_length(doc, {_signal(name)}) = 0, false)")
+
+
+def _length_sql(name: str) -> str:
+    path = _first_value(name)
+    return f"CASE WHEN json_type(doc, {path}) = 'ARRAY' THEN CAST(json_array_length(doc, {path}) AS INTEGER) END"
+
+
+_FUEL, _DIST = "J_0001_00_250_Timing@double", "J_0001_EE_917_Timing@double"
+_DOOR, _ENGINE, _KEY = "TY_0002_00_16@int", "TY_0002_00_15@int", "TY_0002_00_12@int"
+_GPS, _ALT = "TY_0002_00_4@string", "TY_0002_00_4_GeoAltitude@double"
+
+DECODED_FRAMES_SQL = f"""
+WITH m AS (
+  SELECT * FROM telemetry_frames QUALIFY row_number() OVER (PARTITION BY partition, "offset") = 1),
+j AS (
+  SELECT partition, "offset", kafka_ts, value,
+         CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS doc
+  FROM m),
+f AS (
+  SELECT *, json_type(doc, '$.DeviceID') AS device_type, doc->>'$.DeviceID' AS device_id,
+         json_type(doc, '$.Parameter') AS parameter_type
+  FROM j)
+SELECT partition, "offset", kafka_ts, value,
+       CASE WHEN doc IS NULL THEN 'bad_json'
+            WHEN device_type IS NULL OR device_type = 'NULL' THEN 'no_device_id'
+            WHEN length(device_id) < 4 THEN 'short_device_id'
+            WHEN parameter_type IS DISTINCT FROM 'OBJECT' THEN 'no_parameter'
+            WHEN {' OR '.join(_empty_sql(s) for s in (_FUEL, _DIST, _DOOR, _ENGINE, _KEY))} THEN 'empty_sample'
+       END AS reason,
+       device_id, substr(device_id, 5) AS vehicle_key,
+       CAST(len(json_keys(doc, '$.Parameter')) AS INTEGER) AS n_signals,
+       {_reading_sql(_FUEL)} AS fuel, {_reading_sql(_DIST)} AS distance,
+       coalesce(doc->>{_first_value(_DOOR)}, '') AS door,
+       coalesce(doc->>{_first_value(_ENGINE)}, '') AS engine,
+       coalesce(doc->>{_first_value(_KEY)}, '') AS key_state,
+       {_length_sql(_GPS)} AS gps_points, {_length_sql(_ALT)} AS alt_points
+FROM f
+"""
+
+PARSED_FRAMES_SQL = f"""
+SELECT partition, "offset", kafka_ts, device_id, vehicle_key, n_signals
+FROM ({DECODED_FRAMES_SQL}) d WHERE reason IS NULL
+"""
+
+FRAME_REJECTS_SQL = f"""
+SELECT partition, "offset", reason, value AS raw FROM ({DECODED_FRAMES_SQL}) d WHERE reason IS NOT NULL
+"""
+
+FRAME_READINGS_SQL = f"""
+SELECT partition, "offset", device_id, fuel, distance, door, engine, key_state
+FROM ({DECODED_FRAMES_SQL}) d WHERE reason IS NULL
+"""
+
+TRACK_COMPLETENESS_SQL = f"""
+SELECT partition, "offset", device_id, gps_points, alt_points,
+       coalesce(gps_points = alt_points, false) AS complete
+FROM ({DECODED_FRAMES_SQL}) d WHERE reason IS NULL
+"""
+
+_PREVIOUS_READINGS = f"""
+SELECT partition, "offset", device_id, fuel, distance,
+       coalesce(lag(fuel) OVER w, 0.0) AS pf, coalesce(lag(distance) OVER w, 0.0) AS pk
+FROM ({DECODED_FRAMES_SQL}) d WHERE reason IS NULL
+WINDOW w AS (PARTITION BY device_id ORDER BY kafka_ts, partition, "offset")
+"""
+
+# Two decimals, half-up on the shortest decimal text of the double; Java
+# prints a negative rate that rounds to zero as -0.00.
+FUEL_RATES_SQL = f"""
+SELECT partition, "offset", device_id,
+       CASE WHEN pf = 0 OR pk = 0 OR distance <= pk THEN ''
+            WHEN (fuel - pf) / (distance - pk) * 100 < 0
+                 AND CAST(CAST((fuel - pf) / (distance - pk) * 100 AS VARCHAR) AS DECIMAL(38, 2)) = 0
+            THEN '-0.00'
+            ELSE CAST(CAST(CAST((fuel - pf) / (distance - pk) * 100 AS VARCHAR) AS DECIMAL(38, 2)) AS VARCHAR)
+       END AS fuel_rate
+FROM ({_PREVIOUS_READINGS}) p
+"""
+
+FUEL_STATE_SQL = f"""
+SELECT device_id, arg_max(fuel, (kafka_ts, partition, "offset")) AS last_fuel,
+       arg_max(distance, (kafka_ts, partition, "offset")) AS last_distance, count(*) AS frames
+FROM ({DECODED_FRAMES_SQL}) d WHERE reason IS NULL
+GROUP BY device_id
+"""
+
+SQL = {
+    "parse_frames": PARSED_FRAMES_SQL,
+    "frame_rejects": FRAME_REJECTS_SQL,
+    "frame_readings": FRAME_READINGS_SQL,
+    "track_completeness": TRACK_COMPLETENESS_SQL,
+    "fuel_rate": FUEL_RATES_SQL,
+    "fuel_state_snapshot": FUEL_STATE_SQL,
+}

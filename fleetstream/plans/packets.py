@@ -64,10 +64,10 @@ r AS (
 """
 
 PARSED_PACKETS_SQL = _CLASSIFIED + """
-SELECT partition, "offset", device_id AS vclid, day AS datetime,
+SELECT partition, "offset", coalesce(device_id, 'null') AS vclid, day AS datetime,
        CASE WHEN code = 18 THEN 'FC' ELSE 'HB' END AS type,
        CASE WHEN code = 18 THEN faults ELSE 1 END AS n,
-       device_id || day || CASE WHEN code = 18 THEN 'FC' ELSE 'HB' END AS flag
+       coalesce(device_id, 'null') || day || CASE WHEN code = 18 THEN 'FC' ELSE 'HB' END AS flag
 FROM r
 WHERE reason IS NULL AND kept AND NOT undecodable AND (CASE WHEN code = 18 THEN faults ELSE 1 END) >= 1
 """

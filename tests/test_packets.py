@@ -30,10 +30,7 @@ def test_counts_and_merge(spark, case):
     assert {k: r["amount"] for k, r in got.items()} == expected
     stored = {r["flag"]: r for r in rows(d, "packet_counters")}
     merged = keyed(packets.merge_packet_counts(spark, d), ["flag"])
-    new = {}
-    for k, v in expected.items():
-        flag = None if None in k else "".join(k)
-        new[flag] = new.get(flag, 0) + v
+    new = {"".join(k): v for k, v in expected.items()}
     assert set(merged) == {(f,) for f in set(stored) | set(new)}
     for (flag,), r in merged.items():
         assert r["amount"] == stored.get(flag, {"amount": 0})["amount"] + new.get(flag, 0)
