@@ -142,7 +142,7 @@ FROM f
 """
 
 PARSED_FRAMES_SQL = f"""
-SELECT partition, "offset", kafka_ts, device_id, vehicle_key, n_signals
+SELECT partition, "offset", CAST(kafka_ts AS TIMESTAMP) AS kafka_ts, device_id, vehicle_key, n_signals
 FROM ({DECODED_FRAMES_SQL}) d WHERE reason IS NULL
 """
 
