@@ -170,7 +170,7 @@ def counts_by_standard(notifications: DataFrame) -> DataFrame:
 
 
 BATCH_SIZE = 50
-DEFAULT_SLICE_SECONDS = 3600
+DEFAULT_SLICE_SECONDS = 60
 
 
 def accepted_lines(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
@@ -185,7 +185,8 @@ def pack_batches(lines: DataFrame, batch_size: int = BATCH_SIZE, slice_seconds:
     Lines of a topic are numbered in arrival order without sending a whole
     topic through one task: lines are counted per (topic, time slice), a
     running total over that small table gives each slice its first number,
-    and lines are numbered inside their slice.  Each batch then collects at
+    and lines are numbered inside their slice (a minute by default, so a
+    task never holds more than a minute of one feed).  Each batch then collects at
     most ``batch_size`` lines.
     """
     sliced = lines.withColumn("_slice", F.floor(F.unix_seconds("kafka_ts") / F.lit(slice_seconds)))

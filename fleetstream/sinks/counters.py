@@ -46,29 +46,35 @@ class CounterStore:
         return f"{self.folder}/snapshots/seq={seq}"
 
     def ledger(self) -> DataFrame:
+        """Every applied batch and snapshot: batch, seq, kind."""
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).json(self._ledger_path)
+            return self.spark.read.schema(LEDGER_SCHEMA).json(self._ledger_path).select(
+                *LEDGER_SCHEMA.fieldNames())
         except AnalysisException:
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
+    def _entry_path(self, batch: str) -> str:
+        return f"{self._ledger_path}/entry={batch}"
+
     def applied(self, batch: str) -> bool:
-        return self.ledger().filter((F.col("batch") == batch) & (F.col("kind") == "delta")).limit(1).count() > 0
+        """Whether ``batch`` is in the ledger; reads only that batch's entry."""
+        try:
+            entry = self.spark.read.schema(LEDGER_SCHEMA).json(self._entry_path(batch))
+            return entry.limit(1).count() > 0
+        except AnalysisException:
+            return False
 
     def apply(self, deltas: DataFrame, batch: str, seq: int | None = None) -> bool:
-        """Apply one batch of counts (counter columns plus ``_order`` or not).
+        """Apply one batch of counts (counter columns, with or without ``_order``).
 
         Returns False, changing nothing, when ``batch`` was applied before.
-        ``seq`` orders batches for first-seen attributes; by default it is the
-        next number in the ledger.
+        ``seq`` orders batches for first-seen attributes (a stream passes its
+        batch id); by default it is the next number in the ledger.
         """
-        ledger = self.ledger().cache()
-        try:
-            if ledger.filter((F.col("batch") == batch) & (F.col("kind") == "delta")).count() > 0:
-                return False
-            if seq is None:
-                seq = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
-        finally:
-            ledger.unpersist()
+        if self.applied(batch):
+            return False
+        if seq is None:
+            seq = (self.ledger().agg(F.max("seq")).first()[0] or 0) + 1
         rows = deltas
         if "_order" not in rows.columns:
             rows = rows.withColumn("_order", counters.counter_order(F.lit(seq)))
@@ -80,7 +86,7 @@ class CounterStore:
 
     def _record(self, batch: str, seq: int, kind: str) -> None:
         entry = self.spark.createDataFrame([(batch, seq, kind)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("append").json(self._ledger_path)
+        entry.coalesce(1).write.mode("overwrite").json(self._entry_path(batch))
 
     def _committed_deltas(self, after_seq: int) -> DataFrame | None:
         committed = self.ledger().filter((F.col("kind") == "delta") & (F.col("seq") > after_seq))
