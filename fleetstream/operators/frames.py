@@ -166,3 +166,22 @@ def track_points(messages: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFra
               .select(*ENVELOPE, "device_id", "gps_points", "alt_points", "gps", "alt")
               .distinct())
     return explode_track(frames, zone).select(*TRACK_POINT_COLUMNS)
+
+
+def late_frames(frames: DataFrame, minutes: int, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """Frames that reached the broker more than ``minutes`` after their last GPS point.
+
+    Only frames with a complete track and at least one readable point time
+    are measured.  Late frames are the ones that push a device's odometer
+    backwards in arrival order, so this report explains blank fuel rates.
+    """
+    measured = completeness(frames).filter(F.col("complete"))
+    last_point = F.array_max(F.transform(
+        "gps", lambda p: times.local_text_to_instant(p["PstnTime"], zone)))
+    delay = (F.unix_micros("kafka_ts") - F.unix_micros("_last")) / F.lit(60_000_000.0)
+    return (measured.withColumn("_last", last_point)
+            .filter(F.col("_last").isNotNull())
+            .select("partition", "offset", "device_id", "kafka_ts",
+                    times.format_utc_iso(F.col("_last")).alias("last_point_utc"),
+                    delay.alias("delay_minutes"))
+            .filter(F.col("delay_minutes") > minutes))

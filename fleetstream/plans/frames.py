@@ -53,6 +53,21 @@ def fuel_state_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuel_ops.fuel_state(accepted)
 
 
+def daily_fuel_use(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Distance driven, fuel used and litres per 100 km per vehicle and local day."""
+    accepted = frame_ops.accepted(frame_ops.decode_frames(inputs.frames(spark, data_dir)))
+    return fuel_ops.daily_usage(accepted, zone)
+
+
+def late_frames(spark: SparkSession, data_dir: str, minutes: int = 60,
+                zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Frames delivered more than ``minutes`` after their last GPS point."""
+    distinct = (frame_ops.accepted(frame_ops.decode_frames(inputs.frames(spark, data_dir)))
+                .select(*frame_ops.ENVELOPE, "device_id", "gps_points", "alt_points", "gps")
+                .distinct())
+    return frame_ops.late_frames(distinct, minutes, zone)
+
+
 def _points(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
     messages = inputs.frames(spark, data_dir)
     distinct = (frame_ops.accepted(frame_ops.decode_frames(messages))
