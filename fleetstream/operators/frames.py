@@ -161,11 +161,20 @@ TRACK_POINT_COLUMNS = ["partition", "offset", "point_no", "device_id", "pstn_tim
                        "lon", "lat", "alt", "ang", "speed"]
 
 
+def distinct_tracks(messages: DataFrame) -> DataFrame:
+    """Accepted frames with their GPS and altitude arrays, one row per message."""
+    return (accepted(decode_frames(messages))
+            .select(*ENVELOPE, "device_id", "gps_points", "alt_points", "gps", "alt")
+            .distinct())
+
+
+def point_table(messages: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """GPS points of distinct accepted frames, with the parsed point instant."""
+    return explode_track(distinct_tracks(messages), zone)
+
+
 def track_points(messages: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
-    frames = (accepted(decode_frames(messages))
-              .select(*ENVELOPE, "device_id", "gps_points", "alt_points", "gps", "alt")
-              .distinct())
-    return explode_track(frames, zone).select(*TRACK_POINT_COLUMNS)
+    return point_table(messages, zone).select(*TRACK_POINT_COLUMNS)
 
 
 def late_frames(frames: DataFrame, minutes: int, zone: str = times.DEFAULT_ZONE) -> DataFrame:

@@ -69,11 +69,7 @@ def late_frames(spark: SparkSession, data_dir: str, minutes: int = 60,
 
 
 def _points(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
-    messages = inputs.frames(spark, data_dir)
-    distinct = (frame_ops.accepted(frame_ops.decode_frames(messages))
-                .select(*frame_ops.ENVELOPE, "device_id", "gps_points", "alt_points", "gps", "alt")
-                .distinct())
-    return frame_ops.explode_track(distinct, zone)
+    return frame_ops.point_table(inputs.frames(spark, data_dir), zone)
 
 
 def normalize_gps_times(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,

@@ -56,8 +56,22 @@ class CounterStore:
     def _entry_path(self, batch: str) -> str:
         return f"{self._ledger_path}/entry={batch}"
 
+    def _exists(self, path: str) -> bool | None:
+        """Whether ``path`` exists, asked of the cluster's file system; None
+        when the session gives no access to it (then the caller reads)."""
+        try:
+            jvm = self.spark.sparkContext._jvm
+            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            return bool(fs.exists(hadoop_path))
+        except Exception:
+            return None
+
     def applied(self, batch: str) -> bool:
-        """Whether ``batch`` is in the ledger; reads only that batch's entry."""
+        """Whether ``batch`` is in the ledger; looks only at that batch's entry."""
+        exists = self._exists(self._entry_path(batch))
+        if exists is not None and not exists:
+            return False
         try:
             entry = self.spark.read.schema(LEDGER_SCHEMA).json(self._entry_path(batch))
             return entry.limit(1).count() > 0

@@ -31,16 +31,21 @@ class Source:
     options: dict[str, str] = field(default_factory=dict)
 
 
+def parquet_files(path: str) -> Source:
+    """Parquet feed files: a folder of them, or one file."""
+    if os.path.isfile(path):
+        folder, name = os.path.split(path)
+        return Source("parquet", folder, {"pathGlobFilter": name})
+    return Source("parquet", path)
+
+
 def parquet_table(data_dir: str, name: str) -> Source:
     """A table ``<name>.parquet`` of a data folder, a file or a folder of files.
 
     A file stream source watches a folder, so a single-file table is read as
     its folder filtered to that file name.
     """
-    path = table_path(data_dir, name)
-    if os.path.isfile(path):
-        return Source("parquet", data_dir, {"pathGlobFilter": f"{name}.parquet"})
-    return Source("parquet", path)
+    return parquet_files(table_path(data_dir, name))
 
 
 def kafka_topics(servers: str, topics: list[str], starting_offsets: str = "earliest",
