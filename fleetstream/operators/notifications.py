@@ -44,9 +44,12 @@ def decode(batches: DataFrame, deduplicate: bool = True) -> DataFrame:
     distinct = batches.select("topic", "partition", "offset", "kafka_ts", "value")
     if deduplicate:
         distinct = distinct.distinct()
-    return distinct.withColumn("_decoded", codec.inflate_batches(F.col("value"))).select(
-        "topic", "partition", "offset", "kafka_ts", "value",
-        F.col("_decoded.reason").alias("reason"), F.col("_decoded.text").alias("text"))
+    # Behind the generator the decoder runs once per batch, even though
+    # later filters test its result.
+    decoded = variants.evaluate_once(distinct, ["topic", "partition", "offset", "kafka_ts", "value"],
+                                     _decoded=codec.inflate_batches(F.col("value")))
+    return decoded.select("topic", "partition", "offset", "kafka_ts", "value",
+                          F.col("_decoded.reason").alias("reason"), F.col("_decoded.text").alias("text"))
 
 
 def batch_rejects(batches: DataFrame) -> DataFrame:
