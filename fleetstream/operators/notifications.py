@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetstream.functions import codec, times, variants
+from fleetstream.functions import codec, sharing, times, variants
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 LINE_KEY = MESSAGE_KEY + ["line_no"]
@@ -116,6 +116,23 @@ def parse_notifications(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> D
         "gj", "flag")
 
 
+def all_rejects(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """Batch and line rejects from one decoding pass: kind ("batch" or
+    "line"), topic, partition, offset, line_no (null for a batch), reason."""
+    decoded = decode(batches)
+    lines = F.filter(F.split(F.col("text"), LINE_BREAK), lambda x: ~x.rlike(BLANK_LINE))
+    items = decoded.select(
+        "topic", "partition", "offset", "kafka_ts", F.col("reason").alias("batch_reason"),
+        F.posexplode_outer(F.when(F.col("reason").isNull(), lines)).alias("line_no", "line"))
+    read = read_lines(items.withColumn("line_no", F.col("line_no").cast("int")), zone)
+    kind = F.when(F.col("batch_reason").isNotNull(), F.lit("batch")).otherwise(F.lit("line"))
+    return (read.filter(F.col("batch_reason").isNotNull() | (F.col("line_no").isNotNull()
+                                                             & F.col("reason").isNotNull()))
+            .select(kind.alias("kind"), *MESSAGE_KEY,
+                    F.when(F.col("batch_reason").isNull(), F.col("line_no")).alias("line_no"),
+                    F.coalesce("batch_reason", "reason").alias("reason")))
+
+
 def notification_rejects(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
     return read_lines(unpack_batches(batches), zone).filter(F.col("reason").isNotNull()).select(
         *LINE_KEY, "reason", "line")
@@ -192,16 +209,22 @@ def pack_batches(lines: DataFrame, batch_size: int = BATCH_SIZE, slice_seconds:
     task never holds more than a minute of one feed).  Each batch then collects at
     most ``batch_size`` lines.
     """
-    sliced = lines.withColumn("_slice", F.floor(F.unix_seconds("kafka_ts") / F.lit(slice_seconds)))
-    per_slice = sliced.groupBy("topic", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    sliced = (lines.withColumn("_slice", F.floor(F.unix_seconds("kafka_ts") / F.lit(slice_seconds)))
+              .filter(F.col("topic").isNotNull() & F.col("_slice").isNotNull()))
+    in_slice = Window.partitionBy("topic", "_slice").orderBy("kafka_ts", "partition", "offset", "line_no")
+    ranked = sliced.withColumn("_i", F.row_number().over(in_slice) - 1)
+    # Slice sizes come from the ranked lines themselves, on the same shuffle
+    # (no second decoding of the feed).
+    per_slice = (ranked.groupBy("topic", "_slice")
+                 .agg(F.count(F.lit(1)).alias("_n"),
+                      sharing.every_column_fingerprint(ranked).alias("_seen"))
+                 .filter(F.col("_seen").isNotNull()))
     starts = per_slice.select(
         "topic", "_slice",
         (F.sum("_n").over(Window.partitionBy("topic").orderBy("_slice")
                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
          - F.col("_n")).alias("_start"))
-    in_slice = Window.partitionBy("topic", "_slice").orderBy("kafka_ts", "partition", "offset", "line_no")
-    numbered = (sliced.withColumn("_i", F.row_number().over(in_slice) - 1)
-                .join(starts, ["topic", "_slice"])
+    numbered = (ranked.join(starts, ["topic", "_slice"])
                 .withColumn("_index", F.col("_start") + F.col("_i")))
     runs = (numbered.withColumn("batch_no", F.floor(F.col("_index") / F.lit(batch_size)))
             .groupBy("topic", "batch_no")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def reject_summary(rejects: dict[str, DataFrame]) -> DataFrame:
-    """Rows per (source, reason) over the given quarantine tables."""
-    parts = [df.select(F.lit(source).alias("source"), "reason") for source, df in rejects.items()]
-    union = parts[0]
-    for part in parts[1:]:
-        union = union.unionByName(part)
+def reject_summary(rejects: list[DataFrame]) -> DataFrame:
+    """Rows per (source, reason) over quarantine tables given as (source, reason)."""
+    union = rejects[0].select("source", "reason")
+    for part in rejects[1:]:
+        union = union.unionByName(part.select("source", "reason"))
     return union.groupBy("source", "reason").agg(F.count(F.lit(1)).alias("rejects"))
 
 

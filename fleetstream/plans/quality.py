@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetstream.functions.times import DEFAULT_ZONE
 from fleetstream.operators import frames as frame_ops
@@ -14,13 +15,13 @@ from fleetstream.plans import inputs
 
 def reject_summary(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Rejected messages, batches, lines and packets per reason."""
-    batches = inputs.batches(spark, data_dir)
-    return quality.reject_summary({
-        "frames": frame_ops.frame_rejects(inputs.frames(spark, data_dir)),
-        "batches": notifications.batch_rejects(batches),
-        "notification_lines": notifications.notification_rejects(batches, zone),
-        "packets": packets.packet_rejects(inputs.packets(spark, data_dir), zone),
-    })
+    notes = notifications.all_rejects(inputs.batches(spark, data_dir), zone)
+    source = F.when(F.col("kind") == "batch", F.lit("batches")).otherwise(F.lit("notification_lines"))
+    return quality.reject_summary([
+        frame_ops.frame_rejects(inputs.frames(spark, data_dir)).withColumn("source", F.lit("frames")),
+        notes.withColumn("source", source),
+        packets.packet_rejects(inputs.packets(spark, data_dir), zone).withColumn("source", F.lit("packets")),
+    ])
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

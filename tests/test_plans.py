@@ -4,7 +4,7 @@ import contextlib
 import io
 
 from conftest import data_dirs
-from fleetstream.plans import frames, notifications, packets, positions
+from fleetstream.plans import frames, notifications, packets, positions, quality
 
 DATA = data_dirs()[0]
 
@@ -16,6 +16,23 @@ def plan_of(df) -> str:
     return out.getvalue()
 
 
+def final_plan(df) -> str:
+    df.collect()
+    return plan_of(df).split("== Final Plan ==")[1].split("== Initial Plan ==")[0]
+
+
+def test_each_input_is_scanned_and_parsed_once(spark):
+    jobs = {
+        "position_feed": (positions.position_feed(spark, DATA), 2, 0),
+        "pack_batches": (notifications.pack_batches(spark, DATA), 1, 2),
+        "reject_summary": (quality.reject_summary(spark, DATA), 3, 1),
+    }
+    for name, (df, scans, python) in jobs.items():
+        plan = final_plan(df)
+        assert plan.count("Scan parquet") == scans, name
+        assert plan.count("ArrowEvalPython") == python, name
+
+
 def test_position_feed_broadcasts_registry_and_stays_in_the_jvm(spark):
     plan = plan_of(positions.position_feed(spark, DATA))
     assert "BroadcastHashJoin" in plan
