@@ -68,25 +68,35 @@ def wall_clock_to_instant(clock: Column, zone: str = DEFAULT_ZONE) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), utc))
 
 
+def _padded(value: Column, width: int) -> Column:
+    return F.lpad(value.cast("string"), width, "0")
+
+
 def format_clock(clock: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text of a wall clock; null for null."""
-    return F.when(clock.isNotNull(), F.format_string("%04d-%02d-%02d %02d:%02d:%02d", F.year(clock), F.month(clock),
-                           F.dayofmonth(clock), F.hour(clock), F.minute(clock), F.second(clock)))
+    return F.concat(_padded(F.year(clock), 4), F.lit("-"), _padded(F.month(clock), 2), F.lit("-"),
+                    _padded(F.dayofmonth(clock), 2), F.lit(" "), _padded(F.hour(clock), 2), F.lit(":"),
+                    _padded(F.minute(clock), 2), F.lit(":"), _padded(F.second(clock), 2))
 
 
 def format_day(clock: Column) -> Column:
     """``yyyy-MM-dd`` text of a wall clock; null for null."""
-    return F.when(clock.isNotNull(),
-                  F.format_string("%04d-%02d-%02d", F.year(clock), F.month(clock), F.dayofmonth(clock)))
+    return F.concat(_padded(F.year(clock), 4), F.lit("-"), _padded(F.month(clock), 2), F.lit("-"),
+                    _padded(F.dayofmonth(clock), 2))
+
+
+def format_utc_clock(clock: Column) -> Column:
+    """``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'`` text of a UTC wall clock; null for null."""
+    millis = F.timestamp_diff("MILLISECOND", F.date_trunc("second", clock), clock)
+    return F.concat(_padded(F.year(clock), 4), F.lit("-"), _padded(F.month(clock), 2), F.lit("-"),
+                    _padded(F.dayofmonth(clock), 2), F.lit("T"), _padded(F.hour(clock), 2), F.lit(":"),
+                    _padded(F.minute(clock), 2), F.lit(":"), _padded(F.second(clock), 2), F.lit("."),
+                    _padded(millis, 3), F.lit("Z"))
 
 
 def format_utc_iso(instant: Column) -> Column:
     """``yyyy-MM-dd'T'HH:mm:ss.SSS'Z'`` text of an instant in UTC; null for null."""
-    clock = utc_wall_clock(instant)
-    millis = F.timestamp_diff("MILLISECOND", F.date_trunc("second", clock), clock)
-    return F.when(instant.isNotNull(), F.format_string("%04d-%02d-%02dT%02d:%02d:%02d.%03dZ", F.year(clock), F.month(clock),
-                           F.dayofmonth(clock), F.hour(clock), F.minute(clock), F.second(clock),
-                           millis))
+    return format_utc_clock(utc_wall_clock(instant))
 
 
 def local_day(instant: Column, zone: str = DEFAULT_ZONE) -> Column:

@@ -142,13 +142,20 @@ def explode_track(frames: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFram
              if c not in ("gps", "alt", "complete", "gps_points", "alt_points")]
     pairs = kept.select(*other, F.posexplode(F.arrays_zip("gps", "alt")).alias("point_no", "_pair"))
     point = F.col("_pair.gps")
-    instant = times.local_text_to_instant(point["PstnTime"], zone)
-    return pairs.select(
+    # The parsed time and its UTC clock feed several output fields and later
+    # filters; each is evaluated once per point behind a generator.
+    timed = variants.evaluate_once(
+        pairs, [*other, "point_no", "_pair"],
+        point_instant=times.local_text_to_instant(point["PstnTime"], zone))
+    clocked = variants.evaluate_once(
+        timed, [*other, "point_no", "_pair", "point_instant"],
+        _utc=times.utc_wall_clock(F.col("point_instant")))
+    return clocked.select(
         *other,
         F.col("point_no").cast("int").alias("point_no"),
         point["PstnTime"].alias("pstn_time"),
-        instant.alias("point_instant"),
-        F.when(instant.isNotNull(), times.format_utc_iso(instant)).alias("utc_time"),
+        "point_instant",
+        times.format_utc_clock(F.col("_utc")).alias("utc_time"),
         numbers.round_half_even(numbers.measure(point["Lo"]), 6).alias("lon"),
         numbers.round_half_even(numbers.measure(point["La"]), 6).alias("lat"),
         numbers.round_half_even(numbers.measure(F.col("_pair.alt")), 1).alias("alt"),
