@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 # sign, exponent or bare leading dot.
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
-# A JSON number counts only below this magnitude: larger values print in
-# exponent form in the producing system and never were valid readings.
+# A JSON number counts only below this magnitude: readings at or above it
+# are treated as invalid, like text in exponent form.
 NUMBER_LIMIT = 1e7
 
 _NUMERIC_KINDS = r"\A(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"

@@ -179,8 +179,9 @@ FROM ({DECODED_FRAMES_SQL}) d WHERE reason IS NULL
 WINDOW w AS (PARTITION BY device_id ORDER BY kafka_ts, partition, "offset")
 """
 
-# Two decimals, half-up on the shortest decimal text of the double; Java
-# prints a negative rate that rounds to zero as -0.00.
+# Two decimals, half-up on the shortest decimal text of the double; a
+# negative rate that rounds to zero prints as -0.00, as the job's formatter
+# prints it.
 FUEL_RATES_SQL = f"""
 SELECT partition, "offset", device_id,
        CASE WHEN pf = 0 OR pk = 0 OR distance <= pk THEN ''
