@@ -107,7 +107,9 @@ class CounterStore:
         if committed.limit(1).count() == 0:
             return None
         deltas = self.spark.read.parquet(self._deltas_path)
-        return deltas.join(F.broadcast(committed.select("batch")), "batch", "left_semi")
+        # The ledger gains a row per batch; adaptive execution broadcasts it
+        # only while its measured size allows.
+        return deltas.join(committed.select("batch"), "batch", "left_semi")
 
     def _latest_snapshot(self) -> int | None:
         snaps = self.ledger().filter(F.col("kind") == "snapshot").agg(F.max("seq")).first()[0]
