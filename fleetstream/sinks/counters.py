@@ -11,6 +11,8 @@ folds the log into a new snapshot now and then.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -20,7 +22,7 @@ from fleetstream.operators import counters
 
 LEDGER_SCHEMA = StructType([
     StructField("batch", StringType()),
-    StructField("seq", LongType()),
+    StructField("seq", LongType()),  # commit number
     StructField("kind", StringType()),
 ])
 
@@ -33,6 +35,7 @@ class CounterStore:
         self.folder = folder.rstrip("/")
         self.stored = stored
         self.columns = columns
+        self._last_commit = 0
 
     @property
     def _deltas_path(self) -> str:
@@ -78,24 +81,29 @@ class CounterStore:
         except AnalysisException:
             return False
 
-    def apply(self, deltas: DataFrame, batch: str, seq: int | None = None) -> bool:
+    def _next_commit(self) -> int:
+        """An increasing commit number: the clock in microseconds, never
+        repeating or going back within this store object."""
+        commit = max(time.time_ns() // 1000, self._last_commit + 1)
+        self._last_commit = commit
+        return commit
+
+    def apply(self, deltas: DataFrame, batch: str) -> bool:
         """Apply one batch of counts (counter columns, with or without ``_order``).
 
         Returns False, changing nothing, when ``batch`` was applied before.
-        ``seq`` orders batches for first-seen attributes (a stream passes its
-        batch id); by default it is the next number in the ledger.
+        Batches are ordered by their commit, so a row's first-seen attributes
+        come from the earliest applied batch whatever the batch names are.
         """
         if self.applied(batch):
             return False
-        if seq is None:
-            seq = (self.ledger().agg(F.max("seq")).first()[0] or 0) + 1
-        rows = deltas
-        if "_order" not in rows.columns:
-            rows = rows.withColumn("_order", counters.counter_order(F.lit(seq)))
+        commit = self._next_commit()
+        first = F.col("_order.first") if "_order" in deltas.columns else None
+        rows = deltas.withColumn("_order", counters.counter_order(F.lit(commit), first))
         (rows.select(*self.columns, "_order").withColumn("batch", F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self._deltas_path))
-        self._record(batch, seq, "delta")
+        self._record(batch, commit, "delta")
         return True
 
     def _record(self, batch: str, seq: int, kind: str) -> None:
