@@ -65,3 +65,30 @@ def test_late_frames(spark, case):
     assert set(got) == set(expected)
     for k, r in got.items():
         assert r["delay_minutes"] == pytest.approx(expected[k])
+
+
+def test_daily_track_summary(spark, case):
+    from brute_force import track_points as bf_points, utc_iso
+    from fleetstream.plans import positions
+    d, accepted = case
+    expected = {}
+    for p in bf_points(accepted).values():
+        if p["instant"] is None:
+            continue
+        day = (p["instant"].replace(tzinfo=None) + SHANGHAI).strftime("%Y-%m-%d")
+        expected.setdefault((p["device_id"], day), []).append(p)
+    got = keyed(positions.daily_track_summary(spark, d), ["device_id", "datetime"])
+    assert set(got) == set(expected)
+
+    def best(values, fn):
+        values = [v for v in values if v is not None]
+        return fn(values) if values else None
+
+    for k, r in got.items():
+        pts = expected[k]
+        assert r["points"] == len(pts)
+        assert r["first_fix_utc"] == utc_iso(min(p["instant"] for p in pts))
+        assert r["last_fix_utc"] == utc_iso(max(p["instant"] for p in pts))
+        assert r["max_speed"] == best([p["speed"] for p in pts], max)
+        assert (r["min_lon"], r["max_lon"]) == (best([p["lon"] for p in pts], min), best([p["lon"] for p in pts], max))
+        assert (r["min_lat"], r["max_lat"]) == (best([p["lat"] for p in pts], min), best([p["lat"] for p in pts], max))
