@@ -69,15 +69,22 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/fleetstream/{name}/{uuid.uuid4().hex}"
 
 
+# A scan with fewer splits than this is spread over the cluster before parsing.
+FEW_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan with very few splits enough tasks for the cluster.
+    """Give a scan with only a handful of splits enough tasks for the cluster.
 
-    Large inputs already arrive in many splits and are left alone; a table
-    stored as a single row group would otherwise put all parsing in one task.
+    A table stored as one or two row groups would otherwise put all parsing
+    in one or two tasks.  Inputs that already arrive in several splits are
+    left alone: re-shuffling raw messages only to raise parallelism costs
+    about as much as parsing them.
     """
     try:
         parallelism = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < max(2, parallelism // 2):
+        splits = df.rdd.getNumPartitions()
+        if splits < min(FEW_SPLITS, max(2, parallelism // 2)):
             return df.repartition(parallelism)
     except Exception:
         pass
