@@ -57,9 +57,14 @@ def batch_rejects(batches: DataFrame) -> DataFrame:
             .select(*MESSAGE_KEY, "reason", F.col("value").alias("raw")))
 
 
+def kept_lines(text: Column) -> Column:
+    """The non-blank lines of a decoded batch, in order."""
+    return F.filter(F.split(text, LINE_BREAK), lambda line: ~line.rlike(BLANK_LINE))
+
+
 def split_lines(decoded: DataFrame) -> DataFrame:
     """One row per kept line of each decoded batch, numbered from 0."""
-    lines = F.filter(F.split(F.col("text"), LINE_BREAK), lambda s: ~s.rlike(BLANK_LINE))
+    lines = kept_lines(F.col("text"))
     return (decoded.filter(F.col("reason").isNull())
             .select("topic", "partition", "offset", "kafka_ts",
                     F.posexplode(lines).alias("line_no", "line"))
@@ -120,7 +125,7 @@ def all_rejects(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame
     """Batch and line rejects from one decoding pass: kind ("batch" or
     "line"), topic, partition, offset, line_no (null for a batch), reason."""
     decoded = decode(batches)
-    lines = F.filter(F.split(F.col("text"), LINE_BREAK), lambda x: ~x.rlike(BLANK_LINE))
+    lines = kept_lines(F.col("text"))
     items = decoded.select(
         "topic", "partition", "offset", "kafka_ts", F.col("reason").alias("batch_reason"),
         F.posexplode_outer(F.when(F.col("reason").isNull(), lines)).alias("line_no", "line"))
