@@ -92,3 +92,32 @@ def test_daily_track_summary(spark, case):
         assert r["max_speed"] == best([p["speed"] for p in pts], max)
         assert (r["min_lon"], r["max_lon"]) == (best([p["lon"] for p in pts], min), best([p["lon"] for p in pts], max))
         assert (r["min_lat"], r["max_lat"]) == (best([p["lat"] for p in pts], min), best([p["lat"] for p in pts], max))
+
+
+def test_position_gaps(spark, case):
+    from brute_force import utc_iso
+    from fleetstream.plans import positions
+    d, accepted = case
+    timed = []
+    for (p, o), f in accepted.items():
+        gps, alt = f["gps"], f["alt"]
+        if gps is None or alt is None or len(gps) != len(alt):
+            continue
+        fixes = [local_instant(g.get("PstnTime")) for g in gps if isinstance(g, dict)]
+        fixes = [t for t in fixes if t is not None]
+        if fixes:
+            timed.append((f["device_id"], f["kafka_ts"], p, o, min(fixes), max(fixes)))
+    timed.sort()
+    expected = {}
+    for prev, cur in zip(timed, timed[1:]):
+        if prev[0] != cur[0]:
+            continue
+        gap = (cur[4] - prev[5]) / dt.timedelta(minutes=1)
+        if gap < 0 or gap > 60:
+            expected[(cur[2], cur[3])] = (utc_iso(prev[5]), utc_iso(cur[4]), gap,
+                                          "backwards" if gap < 0 else "jump")
+    got = keyed(positions.position_gaps(spark, d), ["partition", "offset"])
+    assert {k: (r["previous_last_fix_utc"], r["first_fix_utc"], r["kind"]) for k, r in got.items()} == \
+        {k: (e[0], e[1], e[3]) for k, e in expected.items()}
+    for k, r in got.items():
+        assert r["gap_minutes"] == pytest.approx(expected[k][2])
