@@ -87,7 +87,6 @@ def main(argv: list[str] | None = None) -> None:
         query.awaitTermination()
     finally:
         spark.streams.removeListener(counter)
-        print({"received": counter.received})
         spark.stop()
 
 
