@@ -11,13 +11,16 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
-#: The memo starts afresh beyond this many pieces (about 200 MB).
+#: The memo is cut to half beyond this many pieces (about 200 MB).
 MEMO_PIECES = 1_000_000
 _TWO_SPACES = re.compile(r"\s\s")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
+#: Marks that tokenizers part from the letters before them.
+_MARKS = ".,:;!?#$%&*"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -55,26 +58,40 @@ class Encoder:
         raw = ids.tobytes()
         self._after_space.update(zip(words, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids per text as little-endian integers of ``dtype``; a null has none."""
-        if len(self._after_space) > MEMO_PIECES:
-            self._after_space.clear()
-        if len(self._as_is) > MEMO_PIECES:
-            self._as_is.clear()
+    def _learn_all(self, new: set[str]) -> None:
         memo = self._after_space
-        parts = [None if not t or _TWO_SPACES.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
-        new = set().union(*(p[1:] for p in parts if p)) - memo.keys()
         # What ends in a space would run into the next word.
         for word in [w for w in new if not w or w[-1].isspace()]:
             memo[word] = self._ids(word if word[:1] == "\n" else " " + word)
             new.discard(word)
-        words = list(new)
+        stems = {word: stem for word in new if (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha()}
+        words = list((new - stems.keys()) | (set(stems.values()) - memo.keys()))
         for i in range(0, len(words), 2000):
             self._learn(words[i:i + 2000])
+        for word, stem in stems.items():
+            memo[word] = memo[stem] + self._piece(word[len(stem):])
+
+    def _shorten(self) -> None:
+        """Forget the pieces learned last: frequent ones come early and stay."""
+        if len(self._after_space) > MEMO_PIECES:
+            self._after_space = dict(islice(self._after_space.items(), MEMO_PIECES // 2))
+        if len(self._as_is) > MEMO_PIECES:
+            self._as_is.clear()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids per text as little-endian integers of ``dtype``; a null has none."""
+        self._shorten()
+        known = self._after_space.get
+        parts = [None if not t or _TWO_SPACES.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
+        found = [p and list(map(known, p[1:])) for p in parts]
+        new = {w for p, ids in zip(parts, found) if p and None in ids for w, i in zip(p[1:], ids) if i is None}
+        self._learn_all(new)
         out = []
-        for text, part in zip(texts, parts):
+        for text, part, ids in zip(texts, parts, found):
             if part:
-                out.append(self._piece(part[0]) + b"".join(map(memo.__getitem__, part[1:])))
+                if None in ids:
+                    ids = map(self._after_space.__getitem__, part[1:])
+                out.append(self._piece(part[0]) + b"".join(ids))
             else:
                 out.append(b"".join(map(self._piece, _BEFORE_SPACE.split(text))) if text else b"")
         return out
