@@ -18,7 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.common import fold, read_table
+from fleetstream.llm.common import fold, labelled_sample, read_table
 
 #: Labelled documents of each class that the model is fitted on, and how much of each.
 SAMPLE_DOCUMENTS = 6000
@@ -108,18 +108,15 @@ def logistic_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: in
     return w
 
 
-def fit(labelled: DataFrame, least_rate: float = 0.03, least_ratio: float = 15.0) -> ToxicityModel:
-    """Fit on (doc_id, text, toxic) rows: a bounded sample, half of it for each step.
+def fit(docs: DataFrame, labels: DataFrame, least_rate: float = 0.03, least_ratio: float = 15.0) -> ToxicityModel:
+    """Fit on documents whose ``toxic`` label is known: a bounded sample, half of it for each step.
 
     A word enters the toxic dictionary if at least ``least_rate`` of the toxic
     documents and three of them have it, ``least_ratio`` times the rate of the
-    others.  Rows with a null label or text are left out.
+    others.
     """
-    rows = []
-    for label in (0, 1):
-        own = labelled.where((F.col("toxic") == label) & F.col("text").isNotNull())
-        rows += [(r["text"], label) for r in own.orderBy(F.xxhash64("doc_id"), "text").limit(SAMPLE_DOCUMENTS)
-                 .select(F.substring("text", 1, SAMPLE_CHARS).alias("text")).toLocalIterator()]
+    rows = labelled_sample(docs, labels, "toxic", SAMPLE_DOCUMENTS, SAMPLE_CHARS)
+    rows.sort(key=lambda r: r[1])
     seen, unseen = rows[::2], rows[1::2]
     counts, sizes = (Counter(), Counter()), [1, 1]
     for text, label in seen:
@@ -164,16 +161,10 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str = "text") -
     return score(F.col(text))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """(doc_id, text, label) of documents that have the label; only documents with labels are read on."""
-    known = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias(label)).distinct()
-    return docs.select("doc_id", "text").join(known, "doc_id")
-
-
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of them is never learned from."""
     docs = read_table(spark, data_dir, "documents")
     held_out = fold("doc_id", 5) == 0
-    model = fit(labelled_texts(docs, read_table(spark, data_dir, "labels").where(~held_out), "toxic"))
+    model = fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), toxicity_of(spark, model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

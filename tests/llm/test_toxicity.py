@@ -16,7 +16,8 @@ def test_toxic_words_are_learned_from_labels(spark):
     rng = np.random.default_rng(5)
     rows = [(i, made_up(rng, i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
     rows += [(900, None, 1), (901, "text", None), (902, "", 0)]
-    model = fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit(labelled.drop("toxic"), labelled.drop("text"))
     tests = [(i, made_up(rng, i % 2 == 0)) for i in range(100)] + [(100, None), (101, ""), (102, "x" * 300_000), (103, "the " * 50_000)]
     table = spark.createDataFrame(tests, "doc_id long, text string")
     found = {r.doc_id: r.s for r in table.select("doc_id", toxicity_of(spark, model).alias("s")).collect()}
@@ -26,6 +27,6 @@ def test_toxic_words_are_learned_from_labels(spark):
 
 
 def test_nothing_to_learn_from(spark, documents):
-    model = fit(spark.createDataFrame([], "doc_id long, text string, toxic int"))
+    model = fit(documents([]), spark.createDataFrame([], "doc_id long, toxic int"))
     row = documents([(1, "some text")]).select(toxicity_of(spark, model).alias("s")).first()
     assert 0 <= row.s < 0.5
