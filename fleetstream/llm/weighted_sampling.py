@@ -39,23 +39,34 @@ def _sample(place: Column) -> Column:
     return order.bitwiseOR((F.col("term") + level * 2654435761).bitwiseAND(F.lit(0xFFFFFFFF)))
 
 
-def fingerprints(texts: DataFrame, keys: list[str], samples: int = SAMPLES) -> DataFrame:
-    """Samples of each text: the key columns and ``samples``, an array of 16-bit numbers.
+def fingerprints(texts: DataFrame, key: str, columns: list[str], samples: int = SAMPLES) -> DataFrame:
+    """Samples of each text column of a row, as arrays of 16-bit numbers.
 
-    A text without words has no row.  Rows with the same keys count as one text.
+    A word that weighs the same in several columns is drawn for once.  A text
+    without words has samples of 0; a row without any word is left out.  Rows
+    with the same key count as one.
     """
-    split = texts.select(*keys, F.explode(F.split(F.lower("text"), r"[ \t\n\x0B\f\r]+")).alias("word")).where("word <> ''")
-    terms = (split.groupBy(*keys, F.xxhash64("word").alias("term"))
-             .agg(F.ln(F.sum(F.length("word"))).alias("log_weight")))
     if samples % ROW_SAMPLES:
         raise ValueError(f"samples must be a multiple of {ROW_SAMPLES}")
-    starts = F.sequence(F.lit(0), F.lit(samples - ROW_SAMPLES), F.lit(ROW_SAMPLES))
+    weights = [f"weight{i}" for i in range(len(columns))]
     names = [f"s{i}" for i in range(ROW_SAMPLES)]
-    least = (terms.withColumn("place", F.explode(starts)).groupBy(*keys, "place")
-             .agg(*[F.min(_sample(F.col("place") + i)).alias(name) for i, name in enumerate(names)]))
-    own = F.array(*[F.col(name).bitwiseAND(F.lit(0xFFFF)).cast("int") for name in names])
-    every = F.array_sort(F.collect_list(F.struct("place", own.alias("own"))))
-    return least.groupBy(*keys).agg(F.flatten(F.transform(every, lambda s: s["own"])).alias("samples"))
+    split = texts.select(key, F.posexplode(F.array(*columns)).alias("column", "text")).select(
+        key, "column", F.explode(F.split(F.lower("text"), r"[ \t\n\x0B\f\r]+")).alias("word")).where("word <> ''")
+    terms = (split.groupBy(key, F.xxhash64("word").alias("term"))
+             .agg(*[F.sum(F.when(F.col("column") == i, F.length("word"))).alias(w) for i, w in enumerate(weights)])
+             .withColumn("weight", F.explode(F.array_distinct(F.array_compact(F.array(*weights))))))
+    starts = F.sequence(F.lit(0), F.lit(samples - ROW_SAMPLES), F.lit(ROW_SAMPLES))
+    drawn = (terms.select(key, "term", F.ln("weight").alias("log_weight"), F.explode(starts).alias("place"),
+                          *[(F.col(w) == F.col("weight")).alias(w) for w in weights])
+             .select(key, "place", *weights, *[_sample(F.col("place") + i).alias(name) for i, name in enumerate(names)]))
+    least = drawn.groupBy(key, "place").agg(
+        *[F.min(F.when(F.col(w), F.col(name))).alias(f"{w}_{name}") for w in weights for name in names])
+
+    def gathered(w: str):
+        own = F.array(*[F.coalesce(F.col(f"{w}_{name}"), F.lit(0)).bitwiseAND(F.lit(0xFFFF)).cast("int") for name in names])
+        return F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("place", own.alias("own")))), lambda s: s["own"]))
+
+    return least.groupBy(key).agg(*[gathered(w).alias(column) for w, column in zip(weights, columns)])
 
 
 def as_text(samples: str) -> Column:
@@ -99,10 +110,8 @@ def compare_edited(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
     heads = heads.select(F.col("before").alias("doc_id"), F.expr("substring(text, 1, quarter)").alias("head"))
     edited = (every.join(following, "doc_id").join(heads, "doc_id")
               .withColumn("edited", F.concat(F.expr("substring(text, 1, n_chars - quarter)"), "head")))
-    copies = edited.select("doc_id", F.posexplode(F.array("text", "edited")).alias("copy", "text"))
-    both = fingerprints(copies, ["doc_id", "copy"], samples).groupBy("doc_id").agg(
-        F.max(F.when(F.col("copy") == 0, F.col("samples"))).alias("own"),
-        F.max(F.when(F.col("copy") == 1, F.col("samples"))).alias("changed"))
+    both = fingerprints(edited.select("doc_id", F.col("text").alias("own"), F.col("edited").alias("changed")),
+                        "doc_id", ["own", "changed"], samples)
     none = F.array_repeat(F.lit(0), samples)
     found = stored(edited.select("doc_id", "next_id", F.col("n_chars").cast("long").alias("n_chars"),
                                  F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
