@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 # sign, exponent or bare leading dot.
 PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
+# A GPS measure may have spaces around it, a sign and an exponent, but no
+# type suffix or hexadecimal digits.
+DECIMAL_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 # A JSON number counts only below this magnitude: readings at or above it
 # are treated as invalid, like text in exponent form.
 NUMBER_LIMIT = 1e7
@@ -29,7 +33,7 @@ def reading(value: Column) -> Column:
 
 def measure(text: Column) -> Column:
     """A GPS measure given as text or number: its finite double, else null."""
-    value = text.try_cast("double")
+    value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
     return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
 
 

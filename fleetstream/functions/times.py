@@ -21,6 +21,8 @@ _LOCAL_PARTS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})
 # Notification time: yyyy-MM-dd'T'HH:mm:ss.SSS then Z or +HH:MM / -HH:MM.
 ISO_OFFSET_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
+MOST_MILLIS = (2**63 - 1) // 1000
+
 # A decimal integer with optional sign, nothing else.
 DECIMAL_INTEGER = r"\A[+-]?[0-9]+\z"
 
@@ -49,7 +51,8 @@ def iso_text_to_instant(text: Column) -> Column:
 def epoch_millis_to_instant(text: Column) -> Column:
     """Read epoch-millisecond text (a 64-bit decimal integer) as an instant."""
     millis = F.when(text.rlike(DECIMAL_INTEGER), text.try_cast("bigint"))
-    return F.when(F.abs(millis) < F.lit(9_000_000_000_000_000), F.timestamp_millis(millis))
+    # Timestamps hold 64-bit microseconds; an instant beyond them has no calendar day here.
+    return F.when(millis.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(millis))
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -69,7 +72,9 @@ def wall_clock_to_instant(clock: Column, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def _padded(value: Column, width: int) -> Column:
-    return F.lpad(value.cast("string"), width, "0")
+    """At least ``width`` digits; longer values, such as five-digit years, stay whole."""
+    text = value.cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
 
 
 def format_clock(clock: Column) -> Column:

@@ -7,9 +7,29 @@ from pyspark.sql import functions as F
 
 
 def parse_object(text: Column) -> Column:
-    """Parse JSON text that must be an object; null for anything else."""
-    doc = F.try_parse_json(text)
-    return F.when(text.rlike(r"\A\s*\{"), doc)
+    """Parse JSON text that must be one object; null for anything else."""
+    return F.when(text.rlike(r"\A\s*\{"), _only_value(text))
+
+
+def array_length(text: Column) -> Column:
+    """Number of elements of JSON text that must be one array; null for anything else."""
+    return F.when(text.rlike(r"\A\s*\["), F.size(F.try_variant_get(_only_value(text), "$", "array<variant>")))
+
+
+def _only_value(text: Column) -> Column:
+    """The value that makes up the whole text.
+
+    The parser stops after the first value.  Inside brackets, text that goes on
+    after it is a syntax error or a second element.
+    """
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(parsed, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+
+
+def allow_repeated_keys(spark) -> None:
+    """Read objects that repeat a key, as JSON readers commonly do: the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def present(value: Column) -> Column:

@@ -47,6 +47,7 @@ def decode_frames(messages: DataFrame) -> DataFrame:
     ``reason`` is null for an accepted frame.  Copies of a message are not
     removed here; they are identical rows and give identical results.
     """
+    variants.allow_repeated_keys(messages.sparkSession)
     keep = [*ENVELOPE, "value"]
     docs = variants.evaluate_once(messages, keep, _doc=variants.parse_object(F.col("value")))
     parsed = variants.evaluate_once(

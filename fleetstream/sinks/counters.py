@@ -11,8 +11,6 @@ folds the log into a new snapshot now and then.
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -82,11 +80,10 @@ class CounterStore:
             return False
 
     def _next_commit(self) -> int:
-        """An increasing commit number: the clock in microseconds, never
-        repeating or going back within this store object."""
-        commit = max(time.time_ns() // 1000, self._last_commit + 1)
-        self._last_commit = commit
-        return commit
+        """One more than the highest commit number in the ledger, whatever the clock says."""
+        recorded = self.ledger().agg(F.max("seq")).first()[0]
+        self._last_commit = max(recorded or 0, self._last_commit) + 1
+        return self._last_commit
 
     def apply(self, deltas: DataFrame, batch: str) -> bool:
         """Apply one batch of counts (counter columns, with or without ``_order``).
@@ -110,8 +107,10 @@ class CounterStore:
         entry = self.spark.createDataFrame([(batch, seq, kind)], LEDGER_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").json(self._entry_path(batch))
 
-    def _committed_deltas(self, after_seq: int) -> DataFrame | None:
+    def _committed_deltas(self, after_seq: int, up_to: int | None) -> DataFrame | None:
         committed = self.ledger().filter((F.col("kind") == "delta") & (F.col("seq") > after_seq))
+        if up_to is not None:
+            committed = committed.filter(F.col("seq") <= up_to)
         if committed.limit(1).count() == 0:
             return None
         deltas = self.spark.read.parquet(self._deltas_path)
@@ -123,8 +122,8 @@ class CounterStore:
         snaps = self.ledger().filter(F.col("kind") == "snapshot").agg(F.max("seq")).first()[0]
         return snaps
 
-    def table(self) -> DataFrame:
-        """The current counter table."""
+    def table(self, up_to: int | None = None) -> DataFrame:
+        """The current counter table, or as it was after commit ``up_to``."""
         snap = self._latest_snapshot()
         if snap is None:
             base = counters.stored_rows(self.stored, self.columns)
@@ -132,16 +131,19 @@ class CounterStore:
         else:
             base = self.spark.read.parquet(self._snapshot_path(snap))
             after = snap
-        deltas = self._committed_deltas(after)
+        deltas = self._committed_deltas(after, up_to)
         if deltas is None:
             return base.select(*self.columns)
         return counters.merge(base, deltas, self.columns)
 
     def compact(self) -> None:
-        """Fold every committed delta into a new snapshot."""
+        """Fold the deltas committed so far into a new snapshot.
+
+        A batch that lands meanwhile has a higher number and stays in the log.
+        """
         top = self.ledger().agg(F.max("seq")).first()[0]
         if top is None:
             return
-        current = self.table().withColumn("_order", counters.counter_order(F.lit(counters.STORED_ORDER)))
+        current = self.table(up_to=top).withColumn("_order", counters.counter_order(F.lit(counters.STORED_ORDER)))
         current.write.mode("overwrite").parquet(self._snapshot_path(top))
         self._record(f"snapshot-{top}", top, "snapshot")

@@ -68,3 +68,30 @@ def test_first_seen_attributes_come_from_the_earliest_batch(spark):
     store.apply(spark.createDataFrame([("F", "V", "D", "HB", 1, "G5")], schema), "z-batch")
     store.apply(spark.createDataFrame([("F", "V", "D", "HB", 2, "G6")], schema), "a-batch")
     assert [(r["amount"], r["gj"]) for r in store.table().collect()] == [(3, "G5")]
+
+
+def test_a_clock_that_goes_back_hides_nothing(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="store-")
+    store = CounterStore(spark, folder, rows(spark, []), COLUMNS)
+    store.apply(rows(spark, [("V1", "2026-03-01", "HB", 10)]), "q-1")
+    store.compact()
+    # Another machine takes over, with its clock far behind.
+    monkeypatch.setattr("time.time_ns", lambda: 1_000_000)
+    again = CounterStore(spark, folder, rows(spark, []), COLUMNS)
+    again.apply(rows(spark, [("V1", "2026-03-01", "HB", 1)]), "q-2")
+    assert table(again) == {"V12026-03-01HB": 11}
+
+
+def test_a_batch_that_lands_during_compaction_counts_once(spark, monkeypatch):
+    store = CounterStore(spark, tempfile.mkdtemp(prefix="store-"), rows(spark, []), COLUMNS)
+    store.apply(rows(spark, [("V1", "2026-03-01", "HB", 1)]), "q-1")
+    read_table = CounterStore.table
+
+    def late_batch_first(self, up_to=None):
+        monkeypatch.undo()
+        self.apply(rows(spark, [("V1", "2026-03-01", "HB", 10)]), "q-2")
+        return read_table(self, up_to)
+
+    monkeypatch.setattr(CounterStore, "table", late_batch_first)
+    store.compact()
+    assert table(store) == {"V12026-03-01HB": 11}
