@@ -39,9 +39,3 @@ def merge(stored: DataFrame, deltas: DataFrame, columns: list[str]) -> DataFrame
 
 def stored_rows(stored: DataFrame, columns: list[str]) -> DataFrame:
     return stored.select(*columns).withColumn("_order", counter_order(F.lit(STORED_ORDER)))
-
-
-def merge_once(stored: DataFrame, counts: DataFrame, columns: list[str]) -> DataFrame:
-    """The counter table after applying one batch of counts to it."""
-    deltas = counts.select(*columns).withColumn("_order", counter_order(F.lit(0)))
-    return merge(stored_rows(stored, columns), deltas, columns)

@@ -8,6 +8,8 @@ from fleetstream.functions.times import DEFAULT_ZONE
 from fleetstream.operators import counters
 from fleetstream.operators import notifications as ops
 from fleetstream.plans import inputs
+from fleetstream.session import run_folder
+from fleetstream.sinks.counters import CounterStore
 
 DEFAULT_TARGET = "notification_counters"
 
@@ -43,11 +45,17 @@ def notification_statements(spark: SparkSession, data_dir: str, target: str = DE
     return ops.upsert_statements(ops.parse_notifications(inputs.batches(spark, data_dir), zone), target)
 
 
-def merge_notification_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The stored notification counters after adding the feeds' counts."""
-    counts = notification_counts(spark, data_dir, zone)
-    stored = inputs.table(spark, data_dir, "notification_counters")
-    return counters.merge_once(stored, counts, counters.NOTIFICATION_COUNTER_COLUMNS)
+def merge_notification_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
+                              folder: str | None = None, batch: str = "backfill") -> DataFrame:
+    """The stored notification counters after adding the feeds' counts.
+
+    The counts are written to the counter store at ``folder`` (by default a new
+    one) as ``batch``; a batch that the store has already changes nothing.
+    """
+    store = CounterStore(spark, folder or run_folder(spark, "notification_counters"),
+                         inputs.table(spark, data_dir, "notification_counters"), counters.NOTIFICATION_COUNTER_COLUMNS)
+    store.apply(notification_counts(spark, data_dir, zone), batch)
+    return store.table()
 
 
 def pack_batches(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:

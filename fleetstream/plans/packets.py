@@ -8,6 +8,8 @@ from fleetstream.functions.times import DEFAULT_ZONE
 from fleetstream.operators import counters
 from fleetstream.operators import packets as ops
 from fleetstream.plans import inputs
+from fleetstream.session import run_folder
+from fleetstream.sinks.counters import CounterStore
 
 
 def parse_packets(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -25,11 +27,17 @@ def packet_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE)
     return ops.daily_counts(ops.parse_packets(inputs.packets(spark, data_dir), zone))
 
 
-def merge_packet_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """The stored packet counters after adding the packets' counts."""
-    counts = packet_counts(spark, data_dir, zone)
-    stored = inputs.table(spark, data_dir, "packet_counters")
-    return counters.merge_once(stored, counts, counters.PACKET_COUNTER_COLUMNS)
+def merge_packet_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
+                        folder: str | None = None, batch: str = "backfill") -> DataFrame:
+    """The stored packet counters after adding the packets' counts.
+
+    The counts are written to the counter store at ``folder`` (by default a new
+    one) as ``batch``; a batch that the store has already changes nothing.
+    """
+    store = CounterStore(spark, folder or run_folder(spark, "packet_counters"),
+                         inputs.table(spark, data_dir, "packet_counters"), counters.PACKET_COUNTER_COLUMNS)
+    store.apply(packet_counts(spark, data_dir, zone), batch)
+    return store.table()
 
 
 # The packet jobs restated in SQL (DuckDB dialect) over the tables registered

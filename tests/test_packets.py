@@ -47,3 +47,10 @@ def test_sql_statement_agrees(spark, name):
     df = getattr(packets, name)(spark, d)
     got = sorted(tuple(r) for r in df.collect())
     assert got == expected
+
+
+def test_a_merge_is_written_and_applied_once(spark, tmp_path):
+    folder = str(tmp_path / "store")
+    first = {tuple(r) for r in packets.merge_packet_counts(spark, data_dirs()[0], folder=folder, batch="march").collect()}
+    again = {tuple(r) for r in packets.merge_packet_counts(spark, data_dirs()[0], folder=folder, batch="march").collect()}
+    assert again == first and spark.read.parquet(f"{folder}/deltas").count() > 0
