@@ -8,7 +8,6 @@ reads it back, so a lost executor costs no earlier stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetstream.llm import language, packing, toxicity
 from fleetstream.llm.common import fold, read_table, stored
