@@ -30,7 +30,9 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group linked by four fifths of its runs of five words: the smallest doc_id."""
     groups = similar_documents(docs, words=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    # Written first, so that Spark knows its size and need not shuffle texts for a short list.
+    copies = stored(groups.where("doc_id <> component_id").select("doc_id"), "near-copies")
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -176,6 +176,7 @@ def walk_tree(tree: list[np.ndarray], others: list[np.ndarray], percent: int) ->
 
 def _join_chunks(percent: int):
     def join(table: pa.Table) -> pa.Table:
+        table = table.take(np.unique(table["doc_id"].to_numpy(), return_index=True)[1])  # repeated rows
         docs, copies = table["doc_id"].to_numpy(), table["copies"].to_numpy()
         grams = [np.frombuffer(g.as_buffer(), np.uint64) for g in table["grams"]]
         left, right = (np.flatnonzero(table[c].to_numpy(zero_copy_only=False)) for c in ("is_left", "is_right"))
@@ -227,14 +228,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     every = stored(summaries(texts, words, percent), "gram-summaries")
     equal = stored(every.where("n > 0").groupBy("same", "n").agg(
         F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")), "equal-sets")
-    firsts = equal.select(F.col("first").alias("doc_id"), "copies")
-    candidates = every.where("size(parts) > 0").select("doc_id", "parts").join(firsts, "doc_id", "left_semi")
-    found = families(candidates).withColumnRenamed("node", "doc_id")
+    found = families(every.where("size(parts) > 0").select("doc_id", "parts")).withColumnRenamed("node", "doc_id")
 
     # Chunks of similar size within each family.
     order = Window.partitionBy("component").orderBy("n", "doc_id")
     sized = equal.select(F.col("first").alias("doc_id"), "n", "copies").join(found, "doc_id")
-    members = stored(sized.withColumn("chunk", F.greatest(
+    several = F.count("*").over(Window.partitionBy("component")) > 1
+    members = stored(sized.withColumn("several", several).where("several").withColumn("chunk", F.greatest(
         F.floor((F.row_number().over(order) - 1) / CHUNK_SETS), F.floor((F.sum("n").over(order) - F.col("n")) / CHUNK_GRAMS))),
         "families")
     chunks = members.groupBy("component", "chunk").agg(F.min("n").alias("least"), F.max("n").alias("most"))
@@ -251,8 +251,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                                                  names=["doc_id", "component", "chunk", "copies", "grams"])
 
     rows = (members.select("doc_id", "component", "chunk", "copies").join(texts, "doc_id")
-            .mapInArrow(to_grams, "doc_id long, component long, chunk long, copies long, grams binary")
-            .dropDuplicates(["doc_id"]))
+            .mapInArrow(to_grams, "doc_id long, component long, chunk long, copies long, grams binary"))
     sides = pairs.select("component", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("chunk"))
     joined = stored(rows.join(sides, ["component", "chunk"])
                     .withColumns({"is_left": F.col("chunk") == F.col("left"), "is_right": F.col("chunk") == F.col("right")})
