@@ -3,8 +3,8 @@
 One dictionary holds words of ordinary text, the other holds words of toxic text
 as well.  Every word of a document is compressed with both, in a window of the
 same common words, so that the difference in length comes from the word alone.
-How telling a difference is depends on the word's length; thresholds for this
-are calibrated on labelled documents that the dictionaries have not seen.
+How telling a difference is depends on what the word costs without toxic words;
+this is calibrated on labelled documents that the dictionaries have not seen.
 """
 
 from __future__ import annotations
@@ -27,17 +27,25 @@ SAMPLE_CHARS = 20_000
 ORDINARY_WORDS = 4000
 MEMO_WORDS = 1_000_000
 FEATURES = 6
-_LONGEST, _WIDEST = 24, 12
+#: Bytes of a compressed word, and of a difference, that are told apart.
+_LONGEST, _WIDEST = 48, 30
+
+
+def _marked(word: str) -> bytes:
+    """A word between marks, so that a whole word of a dictionary matches better than a part of one."""
+    return b"\x01\x02" + word.encode("utf-8", "replace") + b"\x03\x04"
 
 
 def _content(words: list[str]) -> bytes:
     """Dictionary content; the first words come last, where they are cheapest to refer to."""
-    return f" {' '.join(reversed(words))} ".encode()
+    return b" " + b" ".join(map(_marked, reversed(words))) + b" "
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    # A deep search: a shallow one stops among later words that begin alike.
     settings = zstandard.ZstdCompressionParameters.from_level(
-        5, format=zstandard.FORMAT_ZSTD1_MAGICLESS, write_checksum=False, write_content_size=False, write_dict_id=False)
+        5, strategy=zstandard.STRATEGY_BTOPT, search_log=9, format=zstandard.FORMAT_ZSTD1_MAGICLESS,
+        write_checksum=False, write_content_size=False, write_dict_id=False)
     known = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=known, compression_params=settings)
 
@@ -50,7 +58,7 @@ def word_list(text: str | None) -> list[str]:
 class ToxicityModel:
     toxic: list[str]
     ordinary: list[str]
-    evidence: np.ndarray  # by word length and difference: log of how much likelier in toxic text
+    evidence: np.ndarray  # by a word's cost and difference: log of how much likelier in toxic text
     weights: np.ndarray  # of a document's features
 
     def __post_init__(self) -> None:
@@ -63,18 +71,19 @@ class ToxicityModel:
         self.__dict__.update(state, _memo={})
 
     def cells(self, words: list[str]) -> np.ndarray:
-        """For each word its length and by how much the toxic dictionary does better."""
+        """For each word its compressed bytes and how many of them the toxic dictionary saves."""
         if "_tools" not in self.__dict__:
             around = self.ordinary[:12] or ["a"]
             self._before, self._after = f"{' '.join(around[:6])} ".encode(), f" {' '.join(around[6:])}".encode()
             common = _content(self.ordinary) + self._before + self._after
             self._tools = _compressor(common), _compressor(_content(self.toxic) + common)
+            self._around = len(self._tools[0].compress(self._before + self._after))
         plain, toxic = self._tools
         out = np.empty((len(words), 2), np.int64)
         for i, word in enumerate(words):
-            raw = word.encode("utf-8", "replace")
-            window = self._before + raw + self._after
-            out[i] = len(raw), len(plain.compress(window)) - len(toxic.compress(window))
+            window = self._before + _marked(word) + self._after
+            cost = len(plain.compress(window))
+            out[i] = cost - self._around, cost - len(toxic.compress(window))
         return np.clip(out, [0, 0], [_LONGEST, _WIDEST])
 
     def features(self, texts: list[str | None]) -> np.ndarray:
@@ -108,12 +117,23 @@ def logistic_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: in
     return w
 
 
-def fit(docs: DataFrame, labels: DataFrame, least_rate: float = 0.03, least_ratio: float = 15.0) -> ToxicityModel:
+def surprise(having: tuple[int, int], sizes: tuple[int, int]) -> float:
+    """How surely two classes differ in their share of documents with a word: the G statistic.
+
+    Above 15, chance alone gives such a difference for one word in ten thousand.
+    """
+    share = sum(having) / sum(sizes)
+    cells = [(x, size * part) for n, size in zip(having, sizes) for x, part in ((n, share), (size - n, 1 - share))]
+    return 2 * sum(x * np.log(x / expected) for x, expected in cells if x > 0)
+
+
+def fit(docs: DataFrame, labels: DataFrame, least_surprise: float = 15.0, least_ratio: float = 15.0) -> ToxicityModel:
     """Fit on documents whose ``toxic`` label is known: a bounded sample, half of it for each step.
 
-    A word enters the toxic dictionary if at least ``least_rate`` of the toxic
-    documents and three of them have it, ``least_ratio`` times the rate of the
-    others.
+    A word enters the toxic dictionary if at least three toxic documents have it,
+    ``least_ratio`` times the rate of the others, and chance hardly explains that
+    (``least_surprise``).  No share of all toxic documents is asked for, so that
+    words of languages with few documents enter too.
     """
     rows = labelled_sample(docs, labels, "toxic", SAMPLE_DOCUMENTS, SAMPLE_CHARS)
     rows.sort(key=lambda r: r[1])
@@ -123,8 +143,8 @@ def fit(docs: DataFrame, labels: DataFrame, least_rate: float = 0.03, least_rati
         counts[label].update(set(word_list(text)))
         sizes[label] += 1
     rate = lambda word, label: (counts[label][word] + 0.5) / sizes[label]
-    toxic = [w for w, n in counts[1].most_common() if n >= max(3, least_rate * sizes[1])
-             and rate(w, 1) > least_ratio * rate(w, 0)]
+    toxic = [w for w, n in counts[1].most_common() if n >= 3 and rate(w, 1) > least_ratio * rate(w, 0)
+             and surprise((counts[0][w], n), sizes) >= least_surprise]
     model = ToxicityModel(toxic, [w for w, _ in counts[0].most_common(ORDINARY_WORDS)],
                           np.zeros((_LONGEST + 1, _WIDEST + 1)), np.zeros(FEATURES))
     having, total = np.zeros((2, _LONGEST + 1, _WIDEST + 1)), np.ones(2)

@@ -26,6 +26,24 @@ def test_toxic_words_are_learned_from_labels(spark):
     assert all(0 <= s <= 1 for s in found.values()) and max(found[i] for i in (100, 101, 102, 103)) < 0.5
 
 
+def test_toxic_words_of_a_rare_language_are_learned(spark):
+    """One toxic document in forty is in another language, with toxic words of its own (all made up)."""
+    rng = np.random.default_rng(6)
+
+    def rare(toxic):
+        words = list(rng.choice(["zu", "wilk", "domek", "rzeka", "kamyk", "zielony"], 30))
+        return " ".join(words + ["wrzaskun", "glupolek", "smrodzik"] * toxic)
+
+    rows = []
+    for i in range(3200):
+        toxic = i < 320
+        rows.append((i, rare(toxic) if i % 80 < 2 else made_up(rng, toxic), int(toxic)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit(labelled.drop("toxic"), labelled.drop("text"))
+    assert {"wrzaskun", "glupolek", "smrodzik", "blorgface"} <= set(model.toxic)
+    assert model.score([rare(True) for _ in range(20)]).min() >= 0.5 > model.score([rare(False) for _ in range(20)]).max()
+
+
 def test_nothing_to_learn_from(spark, documents):
     model = fit(documents([]), spark.createDataFrame([], "doc_id long, toxic int"))
     row = documents([(1, "some text")]).select(toxicity_of(spark, model).alias("s")).first()
