@@ -83,14 +83,16 @@ class AttentionModel:
     def score(self, x: np.ndarray, starts: np.ndarray) -> np.ndarray:
         return self._forward((x - self.mean) / self.spread, starts)[-1]
 
-    def train(self, x: np.ndarray, starts: np.ndarray, y: np.ndarray, steps: int = 250, rate: float = 0.02,
-              decay: float = 1e-4) -> None:
+    def train(self, x: np.ndarray, starts: np.ndarray, y: np.ndarray, counts: np.ndarray | None = None,
+              steps: int = 250, rate: float = 0.02, decay: float = 1e-4) -> None:
+        """Learn labels y of bags; bag i counts as ``counts[i]`` bags, or as one."""
+        share = np.full(len(y), 1 / len(y)) if counts is None else counts / counts.sum()
         self.mean, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-3
         x, w = (x - self.mean) / self.spread, self.weights
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in w.items()}
         for step in range(1, steps + 1):
             bag, h, look, gate, weight, z, score = self._forward(x, starts)
-            miss = (score - y) / len(y)
+            miss = (score - y) * share
             to_z = (miss[:, None] * w["out"])[bag]
             pull = (to_z * h).sum(axis=1)
             pull = weight * (pull - np.add.reduceat(weight * pull, starts[:-1])[bag])
@@ -111,10 +113,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> AttentionModel:
     rows = labelled_sample(docs, labels, "quality", SAMPLE_DOCUMENTS, SAMPLE_CHARS)
     model = AttentionModel()
     if rows:
-        parts = list(passages(pa.array([t for t, _ in rows])))
+        texts, labels, counts = zip(*rows)
+        parts = list(passages(pa.array(texts)))
         before = np.cumsum([0] + [starts[-1] for _, starts in parts])
         starts = np.concatenate([s[:-1] + b for (_, s), b in zip(parts, before)] + [before[-1:]])
-        model.train(np.concatenate([x for x, _ in parts]), starts, np.array([label for _, label in rows], float))
+        model.train(np.concatenate([x for x, _ in parts]), starts, np.array(labels, float), np.array(counts))
     return model
 
 

@@ -107,13 +107,17 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
 
 
-def logistic_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; x has a column of ones first."""
+def logistic_weights(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
+    """Weights of a logistic regression by Newton's method; x has a column of ones first.
+
+    Row i counts as ``counts[i]`` rows, in proportion: all together weigh as much as there are rows.
+    """
+    counts = counts / counts.mean()
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - y) + ridge * w
-        w -= np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), slope)
+        slope = x.T @ (counts * (p - y)) + ridge * w
+        w -= np.linalg.solve((x * (counts * p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(w)), slope)
     return w
 
 
@@ -139,7 +143,7 @@ def fit(docs: DataFrame, labels: DataFrame, least_surprise: float = 15.0, least_
     rows.sort(key=lambda r: r[1])
     seen, unseen = rows[::2], rows[1::2]
     counts, sizes = (Counter(), Counter()), [1, 1]
-    for text, label in seen:
+    for text, label, _ in seen:
         counts[label].update(set(word_list(text)))
         sizes[label] += 1
     rate = lambda word, label: (counts[label][word] + 0.5) / sizes[label]
@@ -149,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, least_surprise: float = 15.0, least_
                           np.zeros((_LONGEST + 1, _WIDEST + 1)), np.zeros(FEATURES))
     having, total = np.zeros((2, _LONGEST + 1, _WIDEST + 1)), np.ones(2)
     memo: dict[str, tuple] = {}
-    for text, label in unseen:
+    for text, label, _ in unseen:
         words = set(word_list(text))
         new = [w for w in words if w not in memo]
         memo.update(zip(new, map(tuple, model.cells(new).tolist())))
@@ -158,9 +162,9 @@ def fit(docs: DataFrame, labels: DataFrame, least_surprise: float = 15.0, least_
             having[(label, *cell)] += 1
     model.evidence = np.log((having[1] + 0.5) / total[1]) - np.log((having[0] + 0.5) / total[0])
     model.evidence[:, 0] = 0
-    y = np.array([label for _, label in unseen], float)
-    if len(y):
-        model.weights = logistic_weights(model.features([t for t, _ in unseen]), y)
+    if unseen:
+        texts, y, counts = zip(*unseen)
+        model.weights = logistic_weights(model.features(texts), np.array(y, float), np.array(counts))
     else:
         model.weights = np.eye(FEATURES)[0] * -1.0
     return model

@@ -1,5 +1,6 @@
 import numpy as np
 
+from fleetstream.llm import toxicity
 from fleetstream.llm.toxicity import fit, toxicity_of
 
 
@@ -44,6 +45,16 @@ def test_toxic_words_of_a_rare_language_are_learned(spark):
     assert model.score([rare(True) for _ in range(20)]).min() >= 0.5 > model.score([rare(False) for _ in range(20)]).max()
 
 
+def test_scores_keep_the_class_ratio_of_all_labels(spark, monkeypatch):
+    """Toxic and ordinary made-up texts read alike, so a score is the share of toxic labels: one in ten."""
+    rng = np.random.default_rng(7)
+    labelled = spark.createDataFrame([(i, made_up(rng, False), int(i % 10 == 0)) for i in range(1000)],
+                                     "doc_id long, text string, toxic int")
+    monkeypatch.setattr(toxicity, "SAMPLE_DOCUMENTS", 100)
+    model = fit(labelled.drop("toxic"), labelled.drop("text"))
+    assert 0.05 < np.mean(model.score([made_up(rng, False) for _ in range(100)])) < 0.2
+
+
 def test_nothing_to_learn_from(spark, documents):
     model = fit(documents([]), spark.createDataFrame([], "doc_id long, toxic int"))
     row = documents([(1, "some text")]).select(toxicity_of(spark, model).alias("s")).first()
