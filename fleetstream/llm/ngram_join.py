@@ -1,8 +1,8 @@
 """Documents whose sets of word n-grams are nearly equal, by a prefix-tree join.
 
 Equal sets are made one first.  To bring sets together that may be similar, each is
-dealt by hash into one more part than two similar sets can differ in, so that such
-sets have a part in common.  Sets that share parts form families.  A family's sets,
+dealt by hash into more parts than two similar sets can differ in, so that such
+sets have a part in common that is not empty.  Sets that share parts form families.  A family's sets,
 each in one global order of the n-grams, are stored in a prefix tree; walking it
 counts the overlap with all other sets at once, shared prefixes a single time, and
 leaves a branch as soon as too few n-grams remain to reach the threshold.
@@ -47,9 +47,10 @@ def gram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
 def shared_parts(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts.  Unequal sets that are similar enough have one in common.
 
-    Sets of one size class differ in fewer n-grams than the class has parts.  A part
-    that is empty in both would agree without meaning anything, so a set with
-    an empty part is dealt once more by another hash.
+    Each n-gram in which two sets differ changes one part.  A set with more filled
+    parts than that keeps one of them, so keys of empty parts, which unrelated
+    sets would share, are not needed.  A set with too few filled parts is dealt
+    again by another hash.
     """
     size = len(grams)
     own = int(np.searchsorted(_CLASS_STARTS, size, side="right")) - 1
@@ -57,20 +58,23 @@ def shared_parts(grams: np.ndarray, percent: int) -> np.ndarray:
     for c in (own, own + 1):
         if c > own and size * 100 < percent * int(_CLASS_STARTS[c]):
             break
-        parts = (100 - percent) * 2 * (int(_CLASS_STARTS[c + 1]) - 1) // (100 + percent) + 1
-        if parts == 1:
+        # How far similar sets of the class differ, and how far any set similar to this one does.
+        most = (100 - percent) * 2 * (int(_CLASS_STARTS[c + 1]) - 1) // (100 + percent)
+        differ = min(most, size * (100 - percent) // percent)
+        if not differ:
             continue  # only equal sets are similar
-        for turn in range(8):
-            name = np.array([c * 8 + turn + 1], np.uint64)
-            dealt = mix(grams ^ mix(name * np.uint64(0x9E3779B97F4A7C15)))
+        parts = most + 1 + most // 10
+        filled, turn = 0, 0
+        while filled <= differ:
+            turn += 1
+            name = mix(np.array([c << 32 | turn], np.uint64))
+            dealt = mix(grams ^ name)
             part = (dealt % np.uint64(parts)).astype(np.int64)
             total = np.zeros(parts, np.uint64)
             np.add.at(total, part, mix(dealt))
-            filled = np.bincount(part, minlength=parts) > 0
-            where = np.flatnonzero(filled) if turn < 7 else np.arange(parts)
-            keys.append(mix(total[where] + mix(where.astype(np.uint64) * np.uint64(1024) + name)))
-            if filled.all():
-                break
+            where = np.flatnonzero(np.bincount(part, minlength=parts))
+            keys.append(mix(total[where] + mix(where.astype(np.uint64) + name)))
+            filled = len(where)
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
@@ -230,11 +234,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")), "equal-sets")
     found = families(every.where("size(parts) > 0").select("doc_id", "parts")).withColumnRenamed("node", "doc_id")
 
-    # Chunks of similar size within each family.
-    order = Window.partitionBy("component").orderBy("n", "doc_id")
+    # Chunks of similar size within each family, numbered apart for each range of sizes.
+    size_range = F.floor(F.log2("n") * 4)
+    order = Window.partitionBy("component", size_range).orderBy("n", "doc_id")
     sized = equal.select(F.col("first").alias("doc_id"), "n", "copies").join(found, "doc_id")
     several = F.count("*").over(Window.partitionBy("component")) > 1
-    members = stored(sized.withColumn("several", several).where("several").withColumn("chunk", F.greatest(
+    members = stored(sized.withColumn("several", several).where("several").withColumn("chunk", F.shiftleft(size_range, 40) + F.greatest(
         F.floor((F.row_number().over(order) - 1) / CHUNK_SETS), F.floor((F.sum("n").over(order) - F.col("n")) / CHUNK_GRAMS))),
         "families")
     chunks = members.groupBy("component", "chunk").agg(F.min("n").alias("least"), F.max("n").alias("most"))
