@@ -1,8 +1,6 @@
-import datetime as dt
 import os
 import sys
 
-import pyarrow.parquet as pq
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
@@ -13,15 +11,6 @@ def build_session(*args, **kwargs):
     return build(*args, **kwargs)
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def data_dirs() -> list[str]:
-    root = data_root()
-    return [d for d in (os.path.join(root, "sf0.01"), os.path.join(root, "odd")) if os.path.isdir(d)]
-
-
 os.environ.setdefault("TZ", "UTC")
 
 
@@ -37,25 +26,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def _naive_utc(value):
-    if isinstance(value, dt.datetime) and value.tzinfo is not None:
-        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    return value
-
-
-def rows(data_dir: str, name: str) -> list[dict]:
-    """Table rows as dicts; timestamps as naive UTC, as Spark returns them here."""
-    table = pq.read_table(os.path.join(data_dir, f"{name}.parquet")).to_pylist()
-    return [{k: _naive_utc(v) for k, v in r.items()} for r in table]
-
-
-def keyed(df, key: list[str]) -> dict:
-    out = {}
-    for r in df.collect():
-        d = r.asDict()
-        k = tuple(d[c] for c in key)
-        assert k not in out, f"duplicate key {k}"
-        out[k] = d
-    return out

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from brute_force import SHANGHAI, frames as bf_frames, local_instant
-from conftest import data_dirs, keyed, rows
+from tables import data_dirs, keyed, rows
 from fleetstream.plans import frames
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dirs, keyed, rows
+from tables import data_dirs, keyed, rows
 from brute_force import fuel_rates, frames as bf_frames, track_points as bf_points
 from fleetstream.plans import frames
 

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 
 from brute_force import packet_counts as bf_counts, packets as bf_packets
-from conftest import data_dirs, keyed, rows
+from tables import data_dirs, keyed, rows
 from fleetstream.plans import packets
 
 

@@ -3,7 +3,7 @@
 import contextlib
 import io
 
-from conftest import data_dirs
+from tables import data_dirs
 from fleetstream.plans import frames, notifications, packets, positions, quality
 
 DATA = data_dirs()[0]

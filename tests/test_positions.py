@@ -6,7 +6,7 @@ import pytest
 
 from brute_force import (first_missing, frames as bf_frames, fuel_rates, record, registry,
                          subscription, track_points as bf_points)
-from conftest import data_dirs, keyed, rows
+from tables import data_dirs, keyed, rows
 from fleetstream import fields
 from fleetstream.plans import positions
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from brute_force import frames as bf_frames, notifications as bf_notes, packets as bf_packets
 from brute_force import track_points as bf_points
-from conftest import data_dirs, keyed, rows
+from tables import data_dirs, keyed, rows
 from fleetstream.functions import numbers, times
 from fleetstream.plans import frames, quality
 
