@@ -31,6 +31,12 @@ def reading(value: Column) -> Column:
             .otherwise(F.lit(0.0)))
 
 
+def plain_text(value: Column) -> Column:
+    """A VARIANT as text, a number by its value: 1, 1.0 and 1e0 all give "1"."""
+    text = F.try_variant_get(value, "$", "string")
+    return F.when(F.schema_of_variant(value) == "DOUBLE", F.regexp_replace(text, r"\.0\z", "")).otherwise(text)
+
+
 def measure(text: Column) -> Column:
     """A GPS measure given as text or number: its finite double, else null."""
     value = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))

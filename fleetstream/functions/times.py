@@ -21,7 +21,9 @@ _LOCAL_PARTS = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2})
 # Notification time: yyyy-MM-dd'T'HH:mm:ss.SSS then Z or +HH:MM / -HH:MM.
 ISO_OFFSET_TEXT = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
-MOST_MILLIS = (2**63 - 1) // 1000
+# The calendar repeats every 400 years, weekdays included.
+CYCLE_YEARS = 400
+CYCLE_MILLIS = 146_097 * 86_400_000
 
 # A decimal integer with optional sign, nothing else.
 DECIMAL_INTEGER = r"\A[+-]?[0-9]+\z"
@@ -48,11 +50,9 @@ def iso_text_to_instant(text: Column) -> Column:
                   F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSXXX")))
 
 
-def epoch_millis_to_instant(text: Column) -> Column:
-    """Read epoch-millisecond text (a 64-bit decimal integer) as an instant."""
-    millis = F.when(text.rlike(DECIMAL_INTEGER), text.try_cast("bigint"))
-    # Timestamps hold 64-bit microseconds; an instant beyond them has no calendar day here.
-    return F.when(millis.between(-MOST_MILLIS, MOST_MILLIS), F.timestamp_millis(millis))
+def epoch_millis(text: Column) -> Column:
+    """Read epoch-millisecond text: any 64-bit decimal integer; null otherwise."""
+    return F.when(text.rlike(DECIMAL_INTEGER), text.try_cast("bigint"))
 
 
 def utc_wall_clock(instant: Column) -> Column:
@@ -72,9 +72,10 @@ def wall_clock_to_instant(clock: Column, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def _padded(value: Column, width: int) -> Column:
-    """At least ``width`` digits; longer values, such as five-digit years, stay whole."""
-    text = value.cast("string")
-    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
+    """At least ``width`` digits after a minus if any; longer values, such as five-digit years, stay whole."""
+    text = F.abs(value).cast("string")
+    digits = F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
+    return F.when(value < 0, F.concat(F.lit("-"), digits)).otherwise(digits)
 
 
 def format_clock(clock: Column) -> Column:
@@ -109,5 +110,15 @@ def local_day(instant: Column, zone: str = DEFAULT_ZONE) -> Column:
     return format_day(wall_clock(instant, zone))
 
 
-def epoch_millis(instant: Column) -> Column:
-    return F.unix_millis(instant)
+def local_day_of_millis(millis: Column, zone: str = DEFAULT_ZONE) -> Column:
+    """The calendar day in ``zone`` of any 64-bit number of epoch milliseconds.
+
+    Timestamps end about 292,000 years from 1970.  Times far from today are
+    moved by whole 400-year cycles, which change nothing but the year.
+    """
+    whole = F.call_function("div", millis, F.lit(CYCLE_MILLIS))
+    # Moved times stay outside the years whose zone rules are history.
+    cycles = F.when(whole > 0, whole - 1).when(whole < 0, whole + 1).otherwise(F.lit(0))
+    clock = wall_clock(F.timestamp_millis(millis - cycles * CYCLE_MILLIS), zone)
+    return F.concat(_padded(F.year(clock) + cycles * CYCLE_YEARS, 4), F.lit("-"),
+                    _padded(F.month(clock), 2), F.lit("-"), _padded(F.dayofmonth(clock), 2))

@@ -11,9 +11,14 @@ def parse_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), _only_value(text))
 
 
+def array_elements(text: Column) -> Column:
+    """Elements of JSON text that must be one array; null for anything else."""
+    return F.when(text.rlike(r"\A\s*\["), F.try_variant_get(_only_value(text), "$", "array<variant>"))
+
+
 def array_length(text: Column) -> Column:
     """Number of elements of JSON text that must be one array; null for anything else."""
-    return F.when(text.rlike(r"\A\s*\["), F.size(F.try_variant_get(_only_value(text), "$", "array<variant>")))
+    return F.array_size(array_elements(text))
 
 
 def _only_value(text: Column) -> Column:

@@ -77,7 +77,7 @@ def decode_frames(messages: DataFrame) -> DataFrame:
         F.size(params).alias("n_signals"),
         numbers.reading(_first_value(params, schemas.FUEL_SIGNAL)).alias("fuel"),
         numbers.reading(_first_value(params, schemas.DISTANCE_SIGNAL)).alias("distance"),
-        *[F.coalesce(variants.as_text(_first_value(params, schemas.SCALAR_SIGNALS[name])),
+        *[F.coalesce(numbers.plain_text(_first_value(params, schemas.SCALAR_SIGNALS[name])),
                      F.lit("")).alias(name)
           for name in ("door", "engine", "key_state")],
         F.when(gps.isNotNull(), F.size(gps)).alias("gps_points"),

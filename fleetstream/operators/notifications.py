@@ -121,21 +121,33 @@ def parse_notifications(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> D
         "gj", "flag")
 
 
+def classified_lines(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """Every line and every unreadable batch from one decoding pass.
+
+    Adds to the line key and kafka_ts: reason (null for a readable line), vclid,
+    datetime, type and gj, and the raw text of what cannot be read.  A batch
+    that cannot be decoded is one row without a line_no.
+    """
+    decoded = decode(batches)
+    items = decoded.select(
+        *MESSAGE_KEY, "kafka_ts", F.col("reason").alias("_batch_reason"), F.col("value").alias("_value"),
+        F.posexplode_outer(F.when(F.col("reason").isNull(), kept_lines(F.col("text")))).alias("line_no", "line"))
+    # A decoded batch without any line is neither readable nor a reject.
+    items = items.filter(F.col("line_no").isNotNull() | F.col("_batch_reason").isNotNull()).select(
+        *MESSAGE_KEY, "kafka_ts", "_batch_reason", F.col("line_no").cast("int").alias("line_no"),
+        F.coalesce("line", F.when(F.col("_batch_reason").isNotNull(), F.col("_value"))).alias("line"))
+    reason = F.coalesce("_batch_reason", "reason")
+    return read_lines(items, zone).select(
+        *LINE_KEY, "kafka_ts", reason.alias("reason"), "vclid", "datetime", "type", "gj",
+        F.when(reason.isNotNull(), F.col("line")).alias("raw"))
+
+
 def all_rejects(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
     """Batch and line rejects from one decoding pass: kind ("batch" or
     "line"), topic, partition, offset, line_no (null for a batch), reason."""
-    decoded = decode(batches)
-    lines = kept_lines(F.col("text"))
-    items = decoded.select(
-        "topic", "partition", "offset", "kafka_ts", F.col("reason").alias("batch_reason"),
-        F.posexplode_outer(F.when(F.col("reason").isNull(), lines)).alias("line_no", "line"))
-    read = read_lines(items.withColumn("line_no", F.col("line_no").cast("int")), zone)
-    kind = F.when(F.col("batch_reason").isNotNull(), F.lit("batch")).otherwise(F.lit("line"))
-    return (read.filter(F.col("batch_reason").isNotNull() | (F.col("line_no").isNotNull()
-                                                             & F.col("reason").isNotNull()))
-            .select(kind.alias("kind"), *MESSAGE_KEY,
-                    F.when(F.col("batch_reason").isNull(), F.col("line_no")).alias("line_no"),
-                    F.coalesce("batch_reason", "reason").alias("reason")))
+    kind = F.when(F.col("line_no").isNull(), F.lit("batch")).otherwise(F.lit("line"))
+    return (classified_lines(batches, zone).filter(F.col("reason").isNotNull())
+            .select(kind.alias("kind"), *LINE_KEY, "reason"))
 
 
 def notification_rejects(batches: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:

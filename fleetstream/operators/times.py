@@ -32,7 +32,7 @@ def normalize_times(point_rows: DataFrame, as_of: dt.datetime, zone: str = times
         parsed.alias("parsed"),
         times.format_clock(times.wall_clock(parsed, zone)).alias("local_text"),
         times.format_utc_iso(parsed).alias("utc_text"),
-        F.when(readable, times.epoch_millis(parsed).cast("string"))
+        F.when(readable, F.unix_millis(parsed).cast("string"))
         .otherwise(F.col("pstn_time")).alias("epoch_ms"))
 
 

@@ -10,6 +10,7 @@ from fleetstream.operators import notifications as ops
 from fleetstream.plans import inputs
 from fleetstream.session import run_folder
 from fleetstream.sinks.counters import CounterStore
+from fleetstream.sinks.feeds import FeedSink, publish
 
 DEFAULT_TARGET = "notification_counters"
 
@@ -34,15 +35,21 @@ def notification_rejects(spark: SparkSession, data_dir: str, zone: str = DEFAULT
     return ops.notification_rejects(inputs.batches(spark, data_dir), zone)
 
 
-def notification_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Daily heartbeat and fault notifications per vehicle."""
+def _counts(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
     return ops.daily_counts(ops.parse_notifications(inputs.batches(spark, data_dir), zone))
 
 
+def notification_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
+                        sink: FeedSink | None = None) -> DataFrame:
+    """Daily heartbeat and fault notifications per vehicle, written to ``sink``."""
+    return publish(_counts(spark, data_dir, zone), "notification_counts", sink)
+
+
 def notification_statements(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET,
-                            zone: str = DEFAULT_ZONE) -> DataFrame:
-    """One counter upsert statement per notification."""
-    return ops.upsert_statements(ops.parse_notifications(inputs.batches(spark, data_dir), zone), target)
+                            zone: str = DEFAULT_ZONE, sink: FeedSink | None = None) -> DataFrame:
+    """One counter upsert statement per notification, published to ``sink``."""
+    statements = ops.upsert_statements(ops.parse_notifications(inputs.batches(spark, data_dir), zone), target)
+    return publish(statements, "notification_statements", sink)
 
 
 def merge_notification_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
@@ -54,7 +61,7 @@ def merge_notification_counts(spark: SparkSession, data_dir: str, zone: str = DE
     """
     store = CounterStore(spark, folder or run_folder(spark, "notification_counters"),
                          inputs.table(spark, data_dir, "notification_counters"), counters.NOTIFICATION_COUNTER_COLUMNS)
-    store.apply(notification_counts(spark, data_dir, zone), batch)
+    store.apply(_counts(spark, data_dir, zone), batch)
     return store.table()
 
 

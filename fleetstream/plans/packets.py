@@ -10,6 +10,7 @@ from fleetstream.operators import packets as ops
 from fleetstream.plans import inputs
 from fleetstream.session import run_folder
 from fleetstream.sinks.counters import CounterStore
+from fleetstream.sinks.feeds import FeedSink, publish
 
 
 def parse_packets(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -22,11 +23,15 @@ def packet_rejects(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE)
     return ops.packet_rejects(inputs.packets(spark, data_dir), zone)
 
 
-def packet_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
-    """Daily heartbeat packets and fault entries per vehicle."""
+def _counts(spark: SparkSession, data_dir: str, zone: str) -> DataFrame:
     return ops.daily_counts(ops.parse_packets(inputs.packets(spark, data_dir), zone))
 
 
+def packet_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, sink: FeedSink | None = None) -> DataFrame:
+    """Daily heartbeat packets and fault entries per vehicle, written to ``sink``."""
+    return publish(_counts(spark, data_dir, zone), "packet_counts", sink)
+
+
 def merge_packet_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE,
                         folder: str | None = None, batch: str = "backfill") -> DataFrame:
     """The stored packet counters after adding the packets' counts.
@@ -36,7 +41,7 @@ def merge_packet_counts(spark: SparkSession, data_dir: str, zone: str = DEFAULT_
     """
     store = CounterStore(spark, folder or run_folder(spark, "packet_counters"),
                          inputs.table(spark, data_dir, "packet_counters"), counters.PACKET_COUNTER_COLUMNS)
-    store.apply(packet_counts(spark, data_dir, zone), batch)
+    store.apply(_counts(spark, data_dir, zone), batch)
     return store.table()
 
 

@@ -30,6 +30,13 @@ VEHICLES = StructType([
     StructField("tmnl_id", StringType()),
 ])
 
+LOOKUPS = {
+    "vehicles": VEHICLES,
+    "field_dictionary": StructType([StructField("tpd_id", IntegerType()), StructField("tpd_key", StringType())]),
+    "field_settings": StructType([StructField("tus_tpd_id", IntegerType()), StructField("tus_appid", StringType()),
+                                  StructField("tus_sendparam", StringType())]),
+}
+
 # Telemetry frame: {"DeviceID": ..., "Parameter": {signal: [{"Value": ...}, ...]}}.
 # Signal names end in their declared type; only sample 0 of a signal is read.
 FUEL_SIGNAL = "J_0001_00_250_Timing@double"       # cumulative fuel, litres

@@ -81,13 +81,9 @@ def spread(df: DataFrame) -> DataFrame:
     left alone: re-shuffling raw messages only to raise parallelism costs
     about as much as parsing them.
     """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-        if splits < min(FEW_SPLITS, max(2, parallelism // 2)):
-            return df.repartition(parallelism)
-    except Exception:
-        pass
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < min(FEW_SPLITS, max(2, parallelism // 2)):
+        return df.repartition(parallelism)
     return df
 
 

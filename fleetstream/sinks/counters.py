@@ -4,25 +4,26 @@ The table is a stored snapshot plus a log of batch deltas.  Applying a batch
 overwrites that batch's own partition of the log and then records the batch
 in a ledger; readers see only batches in the ledger.  A batch that failed
 half-way is simply written again, and a batch already in the ledger is
-skipped, so replays never double-count.  Each apply writes only its own
-(aggregated) deltas, never the whole table; :meth:`CounterStore.compact`
-folds the log into a new snapshot now and then.
+skipped, so replays never double-count.
+
+A snapshot lists the batches it holds.  Readers take the newest snapshot and
+every recorded batch that it does not list, so a batch that lands while a
+snapshot is written is neither lost nor counted twice, whoever writes it.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-from pyspark.errors import AnalysisException
 
 from fleetstream.operators import counters
 
-LEDGER_SCHEMA = StructType([
-    StructField("batch", StringType()),
-    StructField("seq", LongType()),  # commit number
-    StructField("kind", StringType()),
-])
+LEDGER_SCHEMA = "batch string, seq long, kind string"
+DELTA, SNAPSHOT = "delta", "snapshot"
 
 
 class CounterStore:
@@ -31,9 +32,9 @@ class CounterStore:
     def __init__(self, spark: SparkSession, folder: str, stored: DataFrame, columns: list[str]):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.stored = stored
         self.columns = columns
-        self._last_commit = 0
+        self._initial = counters.stored_rows(stored, columns)
+        self._last_commit: int | None = None
 
     @property
     def _deltas_path(self) -> str:
@@ -43,46 +44,35 @@ class CounterStore:
     def _ledger_path(self) -> str:
         return f"{self.folder}/ledger"
 
-    def _snapshot_path(self, seq: int) -> str:
-        return f"{self.folder}/snapshots/seq={seq}"
+    def _entry_path(self, name: str) -> str:
+        return f"{self._ledger_path}/entry={name}"
 
-    def ledger(self) -> DataFrame:
-        """Every applied batch and snapshot: batch, seq, kind."""
+    def _snapshot_path(self, name: str) -> str:
+        return f"{self.folder}/snapshots/{name}"
+
+    def _read_ledger(self, path: str) -> DataFrame:
         try:
-            return self.spark.read.schema(LEDGER_SCHEMA).json(self._ledger_path).select(
-                *LEDGER_SCHEMA.fieldNames())
-        except AnalysisException:
+            return self.spark.read.schema(LEDGER_SCHEMA).json(path).select("batch", "seq", "kind")
+        except AnalysisException:  # nothing recorded there yet
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
 
-    def _entry_path(self, batch: str) -> str:
-        return f"{self._ledger_path}/entry={batch}"
-
-    def _exists(self, path: str) -> bool | None:
-        """Whether ``path`` exists, asked of the cluster's file system; None
-        when the session gives no access to it (then the caller reads)."""
-        try:
-            jvm = self.spark.sparkContext._jvm
-            hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-            fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-            return bool(fs.exists(hadoop_path))
-        except Exception:
-            return None
+    def ledger(self) -> DataFrame:
+        """Every applied batch and snapshot: batch, seq (order of commits), kind."""
+        return self._read_ledger(self._ledger_path)
 
     def applied(self, batch: str) -> bool:
         """Whether ``batch`` is in the ledger; looks only at that batch's entry."""
-        exists = self._exists(self._entry_path(batch))
-        if exists is not None and not exists:
-            return False
-        try:
-            entry = self.spark.read.schema(LEDGER_SCHEMA).json(self._entry_path(batch))
-            return entry.limit(1).count() > 0
-        except AnalysisException:
-            return False
+        return not self._read_ledger(self._entry_path(batch)).isEmpty()
 
     def _next_commit(self) -> int:
-        """One more than the highest commit number in the ledger, whatever the clock says."""
-        recorded = self.ledger().agg(F.max("seq")).first()[0]
-        self._last_commit = max(recorded or 0, self._last_commit) + 1
+        """One more than this writer's last commit; the ledger is read for the first only.
+
+        The number orders a row's first-seen attributes.  Two writers may use
+        the same one: counts do not depend on it.
+        """
+        if self._last_commit is None:
+            self._last_commit = self.ledger().agg(F.max("seq")).first()[0] or 0
+        self._last_commit += 1
         return self._last_commit
 
     def apply(self, deltas: DataFrame, batch: str) -> bool:
@@ -100,50 +90,64 @@ class CounterStore:
         (rows.select(*self.columns, "_order").withColumn("batch", F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch").parquet(self._deltas_path))
-        self._record(batch, commit, "delta")
+        self._record(batch, commit, DELTA)
         return True
 
-    def _record(self, batch: str, seq: int, kind: str) -> None:
-        entry = self.spark.createDataFrame([(batch, seq, kind)], LEDGER_SCHEMA)
-        entry.coalesce(1).write.mode("overwrite").json(self._entry_path(batch))
-
-    def _committed_deltas(self, after_seq: int, up_to: int | None) -> DataFrame | None:
-        committed = self.ledger().filter((F.col("kind") == "delta") & (F.col("seq") > after_seq))
-        if up_to is not None:
-            committed = committed.filter(F.col("seq") <= up_to)
-        if committed.limit(1).count() == 0:
-            return None
-        deltas = self.spark.read.parquet(self._deltas_path)
-        # The ledger gains a row per batch; adaptive execution broadcasts it
-        # only while its measured size allows.
-        return deltas.join(committed.select("batch"), "batch", "left_semi")
-
-    def _latest_snapshot(self) -> int | None:
-        snaps = self.ledger().filter(F.col("kind") == "snapshot").agg(F.max("seq")).first()[0]
-        return snaps
-
-    def table(self, up_to: int | None = None) -> DataFrame:
-        """The current counter table, or as it was after commit ``up_to``."""
-        snap = self._latest_snapshot()
-        if snap is None:
-            base = counters.stored_rows(self.stored, self.columns)
-            after = -1
+    def _record(self, name: str, seq: int, kind: str) -> None:
+        entry = self.spark.createDataFrame([(name, seq, kind)], LEDGER_SCHEMA)
+        entry.coalesce(1).write.mode("overwrite").json(self._entry_path(name))
+
+    def _newest_snapshot(self) -> str | None:
+        newest = self.ledger().filter(F.col("kind") == SNAPSHOT).orderBy(F.desc("seq"), "batch").first()
+        return newest["batch"] if newest else None
+
+    def _recorded_batches(self) -> DataFrame:
+        return self.ledger().filter(F.col("kind") == DELTA).select("batch")
+
+    def _held_batches(self, snapshot: str) -> DataFrame:
+        return self.spark.read.schema("batch string").parquet(f"{self._snapshot_path(snapshot)}/batches")
+
+    def _merged(self, snapshot: str | None, batches: DataFrame) -> DataFrame:
+        """The table that a snapshot and those of the batches that it does not hold make."""
+        if snapshot is None:
+            base = self._initial
         else:
-            base = self.spark.read.parquet(self._snapshot_path(snap))
-            after = snap
-        deltas = self._committed_deltas(after, up_to)
-        if deltas is None:
+            base = self.spark.read.schema(self._initial.schema).parquet(f"{self._snapshot_path(snapshot)}/rows")
+            batches = batches.join(self._held_batches(snapshot), "batch", "left_anti")
+        if batches.isEmpty():
             return base.select(*self.columns)
-        return counters.merge(base, deltas, self.columns)
+        schema = self._initial.withColumn("batch", F.lit("")).schema
+        deltas = self.spark.read.schema(schema).parquet(self._deltas_path)
+        # The ledger gains a row per batch; adaptive execution broadcasts it
+        # only while its measured size allows.
+        return counters.merge(base, deltas.join(batches, "batch", "left_semi"), self.columns)
+
+    def table(self) -> DataFrame:
+        """The current counter table."""
+        return self._merged(self._newest_snapshot(), self._recorded_batches())
 
-    def compact(self) -> None:
-        """Fold the deltas committed so far into a new snapshot.
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> bool:
+        """Replace the table by ``change`` of it, in one commit.
 
-        A batch that lands meanwhile has a higher number and stays in the log.
+        Batches that land meanwhile are added to the new table.  Returns False,
+        changing nothing, if another snapshot was recorded meanwhile.
         """
-        top = self.ledger().agg(F.max("seq")).first()[0]
-        if top is None:
-            return
-        current = self.table(up_to=top).withColumn("_order", counters.counter_order(F.lit(counters.STORED_ORDER)))
-        current.write.mode("overwrite").parquet(self._snapshot_path(top))
-        self._record(f"snapshot-{top}", top, "snapshot")
+        snapshot = self._newest_snapshot()
+        name = f"snapshot-{uuid.uuid4().hex}"
+        folder = self._snapshot_path(name)
+        # Written down first: the new table holds these batches and no others.
+        self._recorded_batches().write.parquet(f"{folder}/batches")
+        table = change(self._merged(snapshot, self._held_batches(name)))
+        counters.stored_rows(table, self.columns).write.parquet(f"{folder}/rows")
+        if self._newest_snapshot() != snapshot:
+            return False
+        self._last_commit = None  # a snapshot comes after everything in the ledger
+        self._record(name, self._next_commit(), SNAPSHOT)
+        return True
+
+    def compact(self) -> bool:
+        """Fold the batches recorded so far into a new snapshot, if there are any new ones."""
+        snapshot, batches = self._newest_snapshot(), self._recorded_batches()
+        if snapshot is not None:
+            batches = batches.join(self._held_batches(snapshot), "batch", "left_anti")
+        return not batches.isEmpty() and self.rewrite(lambda table: table)

@@ -14,16 +14,19 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
 from fleetstream.functions.times import DEFAULT_ZONE
 from fleetstream.operators import counters
 from fleetstream.session import build_session
 from fleetstream.sinks.counters import CounterStore
 from fleetstream.sinks.feeds import FeedSink
-from fleetstream.sources import messages
+from fleetstream.sources import lookups, messages
 from fleetstream.streaming import jobs
 from fleetstream.streaming.lookups import LookupCache, table_loader
 
-JOBS = ("position-feed", "fuel-rate", "notification-counts", "notification-statements", "packet-counts")
+JOBS = ("position-feed", "fuel-rate", "fuel-rate-feed", "notification-counts", "notification-statements", "packet-counts")
 
 
 def _sources(args) -> list[messages.Source]:
@@ -38,7 +41,7 @@ def _sink(args, path: str) -> FeedSink:
     return FeedSink(args.sink_format, path)
 
 
-def main(argv: list[str] | None = None) -> None:
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m fleetstream.streaming")
     parser.add_argument("job", choices=JOBS)
     parser.add_argument("--kafka", help="bootstrap servers of the input topics")
@@ -51,40 +54,57 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--kafka-out", help="bootstrap servers of the output topic")
     parser.add_argument("--sink-format", default="parquet")
     parser.add_argument("--rejects", help="quarantine folder")
-    parser.add_argument("--lookups", help="data folder holding vehicles, field_dictionary, field_settings")
+    parser.add_argument("--lookups", help="folder holding vehicles, field_dictionary, field_settings; or a jdbc: URL")
+    parser.add_argument("--lookup-format", default="parquet", help="file format of the lookup folder")
+    parser.add_argument("--lookup-option", action="append", default=[], metavar="NAME=VALUE",
+                        help="reader option of the lookups, such as a database user")
     parser.add_argument("--app-id", default="fleet_portal")
     parser.add_argument("--target", default="notification_counters", help="table named in statements")
     parser.add_argument("--counters", help="counter store folder")
     parser.add_argument("--stored", help="stored counter table (Parquet) the store starts from")
     parser.add_argument("--dedupe-within", help='forget delivered keys after this broker time, e.g. "1 day"')
     parser.add_argument("--available-now", action="store_true")
-    args = parser.parse_args(argv)
+    return parser
 
-    spark = build_session(f"fleetstream-{args.job}")
-    counter = jobs.count_ingested(spark)
+
+def _lookups(spark: SparkSession, args):
+    options = dict(option.split("=", 1) for option in args.lookup_option)
+    if args.lookups.startswith("jdbc:"):
+        return lookups.tables(spark, "jdbc", url=args.lookups, **options)
+    return lookups.tables(spark, args.lookup_format, args.lookups, **options)
+
+
+def start(spark: SparkSession, argv: list[str] | None = None) -> StreamingQuery:
+    """Start the job that the arguments describe."""
+    args = _parser().parse_args(argv)
     sources = _sources(args)
+    rejects = FeedSink("parquet", args.rejects)
     common = dict(available_now=args.available_now)
     if args.job == "position-feed":
-        cache = LookupCache(table_loader(spark, args.lookups, args.app_id))
-        query = jobs.start_position_feed(spark, sources[0], cache, _sink(args, args.output),
-                                         FeedSink("parquet", args.rejects), args.checkpoint,
-                                         args.zone, **common)
-    elif args.job == "fuel-rate":
-        query = jobs.start_fuel_rate(spark, sources[0], _sink(args, args.output), args.checkpoint, **common)
-    elif args.job == "notification-statements":
-        query = jobs.start_notification_statements(
-            spark, sources, args.target, _sink(args, args.output), FeedSink("parquet", args.rejects),
-            args.checkpoint, args.zone, dedupe_within=args.dedupe_within, **common)
-    else:
-        columns = (counters.NOTIFICATION_COUNTER_COLUMNS if args.job == "notification-counts"
-                   else counters.PACKET_COUNTER_COLUMNS)
-        store = CounterStore(spark, args.counters, spark.read.parquet(args.stored), columns)
-        start = jobs.start_notification_counts if args.job == "notification-counts" else jobs.start_packet_counts
-        feeds = sources if args.job == "notification-counts" else sources[0]
-        query = start(spark, feeds, store, FeedSink("parquet", args.rejects), args.checkpoint,
-                      args.zone, dedupe_within=args.dedupe_within, **common)
+        cache = LookupCache(table_loader(_lookups(spark, args), args.app_id))
+        return jobs.start_position_feed(spark, sources[0], cache, _sink(args, args.output), rejects,
+                                        args.checkpoint, args.zone, **common)
+    if args.job == "fuel-rate":
+        return jobs.start_fuel_rate(spark, sources[0], _sink(args, args.output), args.checkpoint, **common)
+    if args.job == "fuel-rate-feed":
+        return jobs.start_fuel_rate_feed(spark, sources[0], _sink(args, args.output), rejects, args.checkpoint, **common)
+    common["dedupe_within"] = args.dedupe_within
+    if args.job == "notification-statements":
+        return jobs.start_notification_statements(spark, sources, args.target, _sink(args, args.output), rejects,
+                                                  args.checkpoint, args.zone, **common)
+    of_notifications = args.job == "notification-counts"
+    columns = counters.NOTIFICATION_COUNTER_COLUMNS if of_notifications else counters.PACKET_COUNTER_COLUMNS
+    store = CounterStore(spark, args.counters, spark.read.parquet(args.stored), columns)
+    if of_notifications:
+        return jobs.start_notification_counts(spark, sources, store, rejects, args.checkpoint, args.zone, **common)
+    return jobs.start_packet_counts(spark, sources[0], store, rejects, args.checkpoint, args.zone, **common)
+
+
+def main() -> None:
+    spark = build_session("fleetstream")
+    counter = jobs.count_ingested(spark)
     try:
-        query.awaitTermination()
+        start(spark).awaitTermination()
     finally:
         spark.streams.removeListener(counter)
         spark.stop()

@@ -82,16 +82,45 @@ def test_a_clock_that_goes_back_hides_nothing(spark, monkeypatch):
     assert table(again) == {"V12026-03-01HB": 11}
 
 
-def test_a_batch_that_lands_during_compaction_counts_once(spark, monkeypatch):
+def test_a_batch_that_lands_during_compaction_counts_once(spark):
     store = CounterStore(spark, tempfile.mkdtemp(prefix="store-"), rows(spark, []), COLUMNS)
     store.apply(rows(spark, [("V1", "2026-03-01", "HB", 1)]), "q-1")
-    read_table = CounterStore.table
 
-    def late_batch_first(self, up_to=None):
-        monkeypatch.undo()
-        self.apply(rows(spark, [("V1", "2026-03-01", "HB", 10)]), "q-2")
-        return read_table(self, up_to)
+    def while_a_batch_lands(current):
+        assert store.apply(rows(spark, [("V1", "2026-03-01", "HB", 10)]), "q-2")
+        return current
 
-    monkeypatch.setattr(CounterStore, "table", late_batch_first)
-    store.compact()
+    assert store.rewrite(while_a_batch_lands)
     assert table(store) == {"V12026-03-01HB": 11}
+
+
+def test_compacting_twice_in_a_row_keeps_the_table(spark):
+    store = CounterStore(spark, tempfile.mkdtemp(prefix="store-"), rows(spark, [("V1", "2026-03-01", "HB", 5)]), COLUMNS)
+    assert not store.compact()
+    store.apply(rows(spark, [("V1", "2026-03-01", "HB", 1)]), "q-1")
+    assert store.compact()
+    assert not store.compact()
+    assert store.rewrite(lambda current: current)
+    assert table(store) == {"V12026-03-01HB": 6}
+
+
+def test_two_writers_with_a_compaction_between_them(spark):
+    folder = tempfile.mkdtemp(prefix="store-")
+    one, other = (CounterStore(spark, folder, rows(spark, []), COLUMNS) for _ in range(2))
+    one.apply(rows(spark, [("V1", "2026-03-01", "HB", 100)]), "one-0")
+    # Both have taken their first number from the same ledger and count on from there.
+    assert one._next_commit() == other._next_commit() == 2
+    one.apply(rows(spark, [("V1", "2026-03-01", "HB", 20)]), "one-1")
+    assert one.compact()
+    assert other.apply(rows(spark, [("V1", "2026-03-01", "HB", 3)]), "other-0")
+    assert table(one) == table(other) == {"V12026-03-01HB": 123}
+    # Two snapshots at once: the one recorded later gives way.
+    assert not one.rewrite(lambda current: [other.compact(), current][1])
+    assert table(one) == {"V12026-03-01HB": 123}
+
+
+def test_a_batch_without_rows_is_applied(spark):
+    store = CounterStore(spark, tempfile.mkdtemp(prefix="store-"), rows(spark, [("V1", "2026-03-01", "HB", 5)]), COLUMNS)
+    assert store.apply(rows(spark, []), "q-0")
+    assert not store.apply(rows(spark, [("V1", "2026-03-01", "HB", 1)]), "q-0")
+    assert table(store) == {"V12026-03-01HB": 5}

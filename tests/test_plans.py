@@ -4,11 +4,20 @@ import contextlib
 import io
 
 from tables import data_dirs
-from fleetstream.plans import frames, notifications, packets, positions, quality
+from fleetstream.operators import notifications as note_ops
+from fleetstream.operators import packets as packet_ops
+from fleetstream.operators import positions as position_ops
+from fleetstream.operators import faults, trips
+from fleetstream.plans import frames, inputs, notifications, packets, positions, quality
 
 DATA = data_dirs()[0]
 
 
+def feed(spark):
+    sub = positions.subscription(spark, DATA, "fleet_portal")
+    return position_ops.render(position_ops.points(inputs.frames(spark, DATA), inputs.registry(spark, DATA)), sub)
+
+
 def plan_of(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
@@ -23,7 +32,7 @@ def final_plan(df) -> str:
 
 def test_each_input_is_scanned_and_parsed_once(spark):
     jobs = {
-        "position_feed": (positions.position_feed(spark, DATA), 2, 0),
+        "position_feed": (feed(spark), 2, 0),
         "pack_batches": (notifications.pack_batches(spark, DATA), 1, 2),
         "reject_summary": (quality.reject_summary(spark, DATA), 3, 1),
     }
@@ -34,7 +43,7 @@ def test_each_input_is_scanned_and_parsed_once(spark):
 
 
 def test_position_feed_broadcasts_registry_and_stays_in_the_jvm(spark):
-    plan = plan_of(positions.position_feed(spark, DATA))
+    plan = plan_of(feed(spark))
     assert "BroadcastHashJoin" in plan
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "SortMergeJoin" not in plan
@@ -46,7 +55,8 @@ def test_frame_scan_reads_only_needed_columns(spark):
 
 
 def test_counts_combine_before_the_shuffle(spark):
-    for df in (notifications.notification_counts(spark, DATA), packets.packet_counts(spark, DATA)):
+    for df in (note_ops.daily_counts(notifications.parse_notifications(spark, DATA)),
+               packet_ops.daily_counts(packets.parse_packets(spark, DATA))):
         plan = plan_of(df)
         assert "partial_count" in plan or "partial_sum" in plan
 
@@ -64,5 +74,21 @@ def test_fuel_window_shuffles_frames_once(spark):
 
 
 def test_notification_decoding_is_the_only_python_stage(spark):
-    plan = plan_of(notifications.notification_counts(spark, DATA))
+    plan = plan_of(note_ops.daily_counts(notifications.parse_notifications(spark, DATA)))
     assert plan.count("ArrowEvalPython (") == 1
+
+
+def test_trips_and_episodes_shuffle_their_input_once(spark):
+    # Beside it only small tables move: one row per stretch, or per truck and slice.
+    for df in (trips.trips(trips.trip_points(inputs.frames(spark, DATA))), faults.episodes(faults.fault_lists(inputs.packets(spark, DATA)))):
+        plan = final_plan(df)
+        assert plan.count("Scan parquet") == 1
+        assert "SortAggregate" not in plan and "Python" not in plan
+
+
+def test_the_plan_of_all_feeds_does_not_grow_with_the_applications(spark):
+    points = position_ops.points(inputs.frames(spark, DATA), inputs.registry(spark, DATA))
+    # Made-up applications that all subscribe the same fields.
+    plans = [plan_of(position_ops.render_all(points, {f"app-{i}": {"sjc": None, "GPSjd": "x"} for i in range(n)}))
+             for n in (1, 200)]
+    assert plans[0].count("GPSjd") <= 1 and plans[0].count("\n") == plans[1].count("\n")
