@@ -72,10 +72,9 @@ def wall_clock_to_instant(clock: Column, zone: str = DEFAULT_ZONE) -> Column:
 
 
 def _padded(value: Column, width: int) -> Column:
-    """At least ``width`` digits after a minus if any; longer values, such as five-digit years, stay whole."""
-    text = F.abs(value).cast("string")
-    digits = F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
-    return F.when(value < 0, F.concat(F.lit("-"), digits)).otherwise(digits)
+    """At least ``width`` digits; longer values, such as five-digit years, stay whole."""
+    text = value.cast("string")
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
 
 
 def format_clock(clock: Column) -> Column:
@@ -120,5 +119,4 @@ def local_day_of_millis(millis: Column, zone: str = DEFAULT_ZONE) -> Column:
     # Moved times stay outside the years whose zone rules are history.
     cycles = F.when(whole > 0, whole - 1).when(whole < 0, whole + 1).otherwise(F.lit(0))
     clock = wall_clock(F.timestamp_millis(millis - cycles * CYCLE_MILLIS), zone)
-    return F.concat(_padded(F.year(clock) + cycles * CYCLE_YEARS, 4), F.lit("-"),
-                    _padded(F.month(clock), 2), F.lit("-"), _padded(F.dayofmonth(clock), 2))
+    return F.format_string("%04d-%02d-%02d", F.year(clock) + cycles * CYCLE_YEARS, F.month(clock), F.dayofmonth(clock))
