@@ -36,6 +36,26 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """Whole texts of at most ``per_class`` documents of each class: doc_id, label (0 or 1), weight and text.
+
+    The weight is how many labelled documents of its class a row stands for, so
+    that weighted rows have the class ratio of all labels, however many there are.
+
+    The documents are chosen by a hash of their ids among the labels, so that
+    only their texts are picked out of the corpus, and are written to shared
+    storage.  Rows with a null label or text are left out.
+    """
+    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label")).distinct()
+    chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
+    sizes = {r["label"]: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
+    weight = F.when(F.col("label") == 1, F.lit(max(1.0, sizes.get(1, 0) / per_class))).otherwise(F.lit(max(1.0, sizes.get(0, 0) / per_class)))
+    # At most 2 * per_class rows.
+    sample = F.broadcast(chosen[0].unionByName(chosen[1]).withColumn("weight", weight))
+    return stored(docs.select("doc_id", "text").where("text is not null").join(sample, "doc_id")
+                  .select("doc_id", "label", "weight", "text"), "labelled-texts")
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
                     chars: int) -> list[tuple[str, int, float]]:
     """Texts, 0/1 labels and weights of at most ``per_class`` documents of each class.

@@ -10,6 +10,7 @@ this is calibrated on labelled documents that the dictionaries have not seen.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +19,10 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.common import fold, labelled_sample, read_table
+from fleetstream.llm.common import fold, labelled_texts, read_table, stored
 
-#: Labelled documents of each class that the model is fitted on, and how much of each.
+#: Labelled documents of each class that the model is fitted on.
 SAMPLE_DOCUMENTS = 6000
-SAMPLE_CHARS = 20_000
 #: Common words in the ordinary dictionary.
 ORDINARY_WORDS = 4000
 MEMO_WORDS = 1_000_000
@@ -131,6 +131,44 @@ def surprise(having: tuple[int, int], sizes: tuple[int, int]) -> float:
     return 2 * sum(x * np.log(x / expected) for x, expected in cells if x > 0)
 
 
+def word_counts(texts: DataFrame) -> DataFrame:
+    """word, and how many ordinary and toxic documents have it, from (label, text) rows."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(), Counter()
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                found[label].update(set(word_list(text)))
+            words = list(found[0].keys() | found[1].keys())
+            yield pa.RecordBatch.from_arrays([pa.array(words), *[pa.array([found[k][w] for w in words]) for k in (0, 1)]],
+                                             names=["word", "ordinary", "toxic"])
+
+    return (texts.select("label", "text").mapInArrow(count, "word string, ordinary long, toxic long")
+            .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
+
+
+def evidence(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
+    """How much likelier toxic documents have a word of each cost and difference: logarithms."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        having, total, memo = np.zeros((2, _LONGEST + 1, _WIDEST + 1)), np.zeros(2), {}
+        for batch in batches:
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                words = set(word_list(text))
+                new = [w for w in words if w not in memo]
+                memo.update(zip(new, map(tuple, model.cells(new).tolist())))
+                total[label] += 1
+                for cell in {memo[w] for w in words}:
+                    having[(label, *cell)] += 1
+        yield pa.RecordBatch.from_arrays([pa.array([having.tobytes()]), pa.array([total.tobytes()])], names=["having", "total"])
+
+    having, total = np.zeros((2, _LONGEST + 1, _WIDEST + 1)), np.ones(2)
+    for row in texts.select("label", "text").mapInArrow(count, "having binary, total binary").toLocalIterator():
+        having += np.frombuffer(row["having"]).reshape(having.shape)
+        total += np.frombuffer(row["total"])
+    found = np.log((having[1] + 0.5) / total[1]) - np.log((having[0] + 0.5) / total[0])
+    found[:, 0] = 0
+    return found
+
+
 def fit(docs: DataFrame, labels: DataFrame, least_surprise: float = 15.0, least_ratio: float = 15.0) -> ToxicityModel:
     """Fit on documents whose ``toxic`` label is known: a bounded sample, half of it for each step.
 
@@ -138,35 +176,33 @@ def fit(docs: DataFrame, labels: DataFrame, least_surprise: float = 15.0, least_
     ``least_ratio`` times the rate of the others, and chance hardly explains that
     (``least_surprise``).  No share of all toxic documents is asked for, so that
     words of languages with few documents enter too.
+
+    Whole texts are read, in tasks; only word counts and a few numbers per
+    document come to the driver.
     """
-    rows = labelled_sample(docs, labels, "toxic", SAMPLE_DOCUMENTS, SAMPLE_CHARS)
-    rows.sort(key=lambda r: r[1])
-    seen, unseen = rows[::2], rows[1::2]
-    counts, sizes = (Counter(), Counter()), [1, 1]
-    for text, label, _ in seen:
-        counts[label].update(set(word_list(text)))
-        sizes[label] += 1
-    rate = lambda word, label: (counts[label][word] + 0.5) / sizes[label]
-    toxic = [w for w, n in counts[1].most_common() if n >= 3 and rate(w, 1) > least_ratio * rate(w, 0)
-             and surprise((counts[0][w], n), sizes) >= least_surprise]
-    model = ToxicityModel(toxic, [w for w, _ in counts[0].most_common(ORDINARY_WORDS)],
-                          np.zeros((_LONGEST + 1, _WIDEST + 1)), np.zeros(FEATURES))
-    having, total = np.zeros((2, _LONGEST + 1, _WIDEST + 1)), np.ones(2)
-    memo: dict[str, tuple] = {}
-    for text, label, _ in unseen:
-        words = set(word_list(text))
-        new = [w for w in words if w not in memo]
-        memo.update(zip(new, map(tuple, model.cells(new).tolist())))
-        total[label] += 1
-        for cell in {memo[w] for w in words}:
-            having[(label, *cell)] += 1
-    model.evidence = np.log((having[1] + 0.5) / total[1]) - np.log((having[0] + 0.5) / total[0])
-    model.evidence[:, 0] = 0
-    if unseen:
-        texts, y, counts = zip(*unseen)
-        model.weights = logistic_weights(model.features(texts), np.array(y, float), np.array(counts))
-    else:
-        model.weights = np.eye(FEATURES)[0] * -1.0
+    sample = labelled_texts(docs, labels, "toxic", SAMPLE_DOCUMENTS)
+    first_half = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)) == 0
+    seen, unseen = sample.where(first_half), sample.where(~first_half)
+    sizes = {0: 1, 1: 1} | {r["label"]: r["count"] + 1 for r in seen.groupBy("label").count().collect()}
+    counts = stored(word_counts(seen), "toxic-words")
+    rate = lambda count, label: (F.col(count) + 0.5) / sizes[label]
+    telling = counts.where((F.col("toxic") >= 3) & (rate("toxic", 1) > least_ratio * rate("ordinary", 0))).toPandas()
+    telling = telling.sort_values(["toxic", "word"], ascending=[False, True])
+    toxic = [r.word for r in telling.itertuples() if surprise((r.ordinary, r.toxic), (sizes[0], sizes[1])) >= least_surprise]
+    ordinary = counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").limit(ORDINARY_WORDS)
+    model = ToxicityModel(toxic, [r["word"] for r in ordinary.collect()], np.zeros((_LONGEST + 1, _WIDEST + 1)), np.eye(FEATURES)[0] * -1.0)
+    model.evidence = evidence(unseen, model)
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = model.features(batch.column(3).to_pylist())
+            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(3)], pa.array(features.tolist())],
+                                             names=["doc_id", "label", "weight", "features"])
+
+    # Six numbers for each document of the sample.
+    rows = unseen.mapInArrow(describe, "doc_id long, label int, weight double, features array<double>").toPandas().sort_values("doc_id")
+    if len(rows):
+        model.weights = logistic_weights(np.stack(rows["features"]), rows["label"].to_numpy(float), rows["weight"].to_numpy())
     return model
 
 
