@@ -36,6 +36,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+#: Rows of a membership filter, each of 64 bits: a table of at most 32 MB.
+FILTER_ROWS = 1 << 20
+
+
+def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in ``members``, and few others, without a shuffle.
+
+    To be used before a join that would shuffle large rows for a short list.  The
+    filter has a fixed size, whatever the number of members; the more there are,
+    the more other rows pass.
+    """
+    place = F.xxhash64(F.lit("member"), key)
+    row, bit = F.pmod(place, F.lit(FILTER_ROWS)), F.pmod(F.shiftrightunsigned(place, 32), F.lit(64)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bits = members.groupBy(row.alias("_row")).agg(F.bit_or(one).alias("_bits"))
+    return (rows.join(F.broadcast(bits), row == F.col("_row"))
+            .where(F.col("_bits").bitwiseAND(one) != 0).select(*rows.columns))
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> DataFrame:
     """Whole texts of at most ``per_class`` documents of each class: doc_id, label (0 or 1), weight and text.
 

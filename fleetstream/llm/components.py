@@ -11,19 +11,26 @@ from fleetstream.llm.common import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """node and component (its smallest node), for every node of the (a, b) edges.
 
-    Each round takes the smallest label among the neighbours and then the label
-    of that label, so that paths shorten by more than half.  Rounds are written
-    to shared storage; only their number of changes comes to the driver.
+    Each round merges every node into the neighbour, or itself, that comes first
+    in an order drawn anew, and goes on with the edges between what is left.  At
+    least a constant share of nodes goes in each round, also along chains.  Rounds
+    are written to shared storage; nothing but their number comes to the driver.
     """
-    both = stored(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "graph-edges")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
-                    .select("node", F.least("node", "least").alias("label")), "graph-labels")
-    while True:
-        near = (both.join(labels.select(F.col("node").alias("b"), "label"), "b")
-                .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
-        jump = labels.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        labels = stored(labels.join(jump, "label").join(near, "node").select(
-            "node", F.least("label", "jump", "near").alias("label"), F.col("label").alias("before")), "graph-labels")
-        if labels.where("label <> before").isEmpty():
-            return labels.select("node", F.col("label").alias("component"))
-        labels = labels.select("node", "label")
+    left = stored(edges.select("a", "b").union(edges.select("b", "a")).where("a <> b").distinct(), "graph-edges")
+    merges = []
+    while not merges or not left.isEmpty():
+        drawn = lambda node: F.struct(F.xxhash64(F.lit(len(merges)), node).alias("draw"), F.col(node).alias("node"))
+        into = left.groupBy("a").agg(F.min(drawn("b")).alias("near")).select(
+            F.col("a").alias("node"), F.least("near", drawn("a"))["node"].alias("into"))
+        merges.append(stored(into, "graph-merges"))
+        for end in ("a", "b"):
+            left = left.join(merges[-1], left[end] == F.col("node")).drop(end, "node").withColumnRenamed("into", end)
+        left = stored(left.where("a <> b").distinct(), "graph-edges")
+
+    # Follow the merges, the last ones first.
+    found = merges.pop()
+    for into in reversed(merges):
+        later = found.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        found = stored(into.join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into")), "graph-labels")
+    least = found.groupBy("into").agg(F.min("node").alias("component"))
+    return found.join(least, "into").select("node", "component")

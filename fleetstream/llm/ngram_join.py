@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetstream.llm.common import LOWER, mix, read_table, stored, text_slices, word_hashes, word_spans
+from fleetstream.llm.common import LOWER, likely_members, mix, read_table, stored, text_slices, word_hashes, word_spans
 from fleetstream.llm.components import connected_components
 
 #: A family is walked in chunks of at most this many sets and about this many n-grams.
@@ -232,14 +232,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     every = stored(summaries(texts, words, percent), "gram-summaries")
     equal = stored(every.where("n > 0").groupBy("same", "n").agg(
         F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")), "equal-sets")
-    found = families(every.where("size(parts) > 0").select("doc_id", "parts")).withColumnRenamed("node", "doc_id")
+    # One of each set of equals stands for all.
+    distinct = every.where("size(parts) > 0").join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
+    found = families(distinct.select("doc_id", "parts")).withColumnRenamed("node", "doc_id")
 
     # Chunks of similar size within each family, numbered apart for each range of sizes.
     size_range = F.floor(F.log2("n") * 4)
     order = Window.partitionBy("component", size_range).orderBy("n", "doc_id")
     sized = equal.select(F.col("first").alias("doc_id"), "n", "copies").join(found, "doc_id")
-    several = F.count("*").over(Window.partitionBy("component")) > 1
-    members = stored(sized.withColumn("several", several).where("several").withColumn("chunk", F.shiftleft(size_range, 40) + F.greatest(
+    members = stored(sized.withColumn("chunk", F.shiftleft(size_range, 40) + F.greatest(
         F.floor((F.row_number().over(order) - 1) / CHUNK_SETS), F.floor((F.sum("n").over(order) - F.col("n")) / CHUNK_GRAMS))),
         "families")
     chunks = members.groupBy("component", "chunk").agg(F.min("n").alias("least"), F.max("n").alias("most"))
@@ -255,7 +256,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 yield pa.RecordBatch.from_arrays([*[rows.column(i) for i in range(4)], pa.array(sets, pa.large_binary()).cast(pa.binary())],
                                                  names=["doc_id", "component", "chunk", "copies", "grams"])
 
-    rows = (members.select("doc_id", "component", "chunk", "copies").join(texts, "doc_id")
+    rows = (members.select("doc_id", "component", "chunk", "copies").join(likely_members(texts, members, "doc_id"), "doc_id")
             .mapInArrow(to_grams, "doc_id long, component long, chunk long, copies long, grams binary"))
     sides = pairs.select("component", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("chunk"))
     joined = stored(rows.join(sides, ["component", "chunk"])
