@@ -75,28 +75,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
                   .select("doc_id", "label", "weight", "text"), "labelled-texts")
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int,
-                    chars: int) -> list[tuple[str, int, float]]:
-    """Texts, 0/1 labels and weights of at most ``per_class`` documents of each class.
-
-    The weight is how many labelled documents of its class a row stands for, so
-    that weighted rows have the class ratio of all labels, however many there are.
-
-    The documents are chosen by a hash of their ids among the labels, so that
-    only their texts are picked out of the corpus; at most ``chars`` characters
-    of each are taken.  Rows with a null label or text are left out.
-    """
-    known = labels.where(F.col("doc_id").isNotNull()).select("doc_id", F.col(label).cast("int").alias("label")).distinct()
-    chosen = [known.where(F.col("label") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for k in (0, 1)]
-    sizes = {r["label"]: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
-    # At most 2 * per_class rows.
-    sample = F.broadcast(chosen[0].unionByName(chosen[1]))
-    rows = (docs.select("doc_id", F.substring("text", 1, chars).alias("text")).where("text is not null")
-            .join(sample, "doc_id").toPandas().sort_values(["doc_id", "text"]))
-    labels = rows["label"].astype(int)
-    return list(zip(rows["text"], labels, labels.map({k: max(1.0, n / per_class) for k, n in sizes.items()})))
-
-
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """UTF-8 bytes and text boundaries of consecutive texts; a null is an empty text.
 

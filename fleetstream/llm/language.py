@@ -22,9 +22,8 @@ BUCKET_BITS = 16
 ORDERS = (1, 2, 3)
 UNKNOWN = "und"
 
-#: Letters and lower case of the first two Unicode planes; all characters
-#: beyond them that are in use are ideographs.
-_PLANES = 0x20000
+#: Letters and lower case of the first four Unicode planes; none beyond them is a letter.
+_PLANES = 0x40000
 _tables: list[np.ndarray] = []
 
 
@@ -32,7 +31,7 @@ def _letters(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased code points with every non-letter as a space; where letters are."""
     if not _tables:
         chars = [chr(i) for i in range(_PLANES)]
-        _tables.append(np.array([c.isalpha() for c in chars] + [True]))
+        _tables.append(np.array([c.isalpha() for c in chars] + [False]))
         _tables.append(np.array([ord(c.lower()[0]) for c in chars] + [0], np.uint32))
     index = np.minimum(text, _PLANES)
     alpha = _tables[0][index]

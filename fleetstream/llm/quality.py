@@ -7,6 +7,7 @@ document is scored on the attention-weighted sum of its passages.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetstream.llm.common import SPACES, fold, labelled_sample, mix, read_table, text_slices, word_hashes, word_spans
+from fleetstream.llm.common import SPACES, fold, labelled_texts, mix, read_table, stored, text_slices, word_hashes, word_spans
 
 PASSAGE_BYTES = 512
 PAIR_BUCKETS = 128
-#: Labelled documents of each class that the model is fitted on, and how much of each.
+#: Labelled documents of each class that the model is fitted on.
 SAMPLE_DOCUMENTS = 4000
-SAMPLE_CHARS = 20_000
+#: The sample is learned in shards, whose models are averaged after each round of steps.
+SHARDS, ROUNDS, ROUND_STEPS = 4, 6, 50
 
 
 def _ranges(*spans: tuple[int, int]) -> np.ndarray:
@@ -87,7 +89,6 @@ class AttentionModel:
               steps: int = 250, rate: float = 0.02, decay: float = 1e-4) -> None:
         """Learn labels y of bags; bag i counts as ``counts[i]`` bags, or as one."""
         share = np.full(len(y), 1 / len(y)) if counts is None else counts / counts.sum()
-        self.mean, self.spread = x.mean(axis=0), x.std(axis=0) + 1e-3
         x, w = (x - self.mean) / self.spread, self.weights
         moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in w.items()}
         for step in range(1, steps + 1):
@@ -108,16 +109,63 @@ class AttentionModel:
                 w[k] = w[k] - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
 
 
+def bags(texts: DataFrame) -> DataFrame:
+    """Passage features of whole texts: doc_id, label, weight and features (32-bit, passage after passage)."""
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [x[a:b].astype("<f4").tobytes() for x, starts in passages(batch.column(3)) for a, b in zip(starts, starts[1:])]
+            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(3)], pa.array(parts, pa.binary())],
+                                             names=["doc_id", "label", "weight", "features"])
+
+    return texts.select("doc_id", "label", "weight", "text").mapInArrow(describe, "doc_id long, label int, weight double, features binary")
+
+
+def _matrix(features: pa.ChunkedArray | pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all passages, and where each document's passages start."""
+    own = [np.frombuffer(f, "<f4").reshape(-1, width) for f in features.to_pylist()]
+    return np.concatenate([np.zeros((0, width)), *own]), np.cumsum([0] + [len(x) for x in own])
+
+
+def _moments(rows: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and standard deviation of every feature over all passages."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((3, width))
+        for batch in batches:
+            x, _ = _matrix(batch.column(0), width)
+            total += np.stack([np.full(width, len(x)), x.sum(axis=0), (x ** 2).sum(axis=0)])
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["total"])
+
+    parts = rows.select("features").mapInArrow(add, "total binary").toLocalIterator()
+    n, first, second = sum(np.frombuffer(r["total"]).reshape(3, width) for r in parts)
+    return first / n, np.sqrt(np.maximum(second / n - (first / n) ** 2, 0))
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> AttentionModel:
-    """Fit on a bounded sample of documents whose ``quality`` label is known."""
-    rows = labelled_sample(docs, labels, "quality", SAMPLE_DOCUMENTS, SAMPLE_CHARS)
+    """Fit on a bounded sample of documents whose ``quality`` label is known, on their whole texts.
+
+    Tasks compute the features and learn; only models come to the driver.
+    """
+    rows = stored(bags(labelled_texts(docs, labels, "quality", SAMPLE_DOCUMENTS)), "text-passages")
     model = AttentionModel()
-    if rows:
-        texts, labels, counts = zip(*rows)
-        parts = list(passages(pa.array(texts)))
-        before = np.cumsum([0] + [starts[-1] for _, starts in parts])
-        starts = np.concatenate([s[:-1] + b for (_, s), b in zip(parts, before)] + [before[-1:]])
-        model.train(np.concatenate([x for x, _ in parts]), starts, np.array(labels, float), np.array(counts))
+    if rows.isEmpty():
+        return model
+    width = len(model.mean)
+    mean, spread = _moments(rows, width)
+    model.mean, model.spread = mean, spread + 1e-3
+
+    def learn(table: pa.Table) -> pa.Table:
+        table = table.sort_by("doc_id")
+        x, starts = _matrix(table["features"], width)
+        counts = table["weight"].to_numpy()
+        model.train(x, starts, table["label"].to_numpy().astype(float), counts, steps=ROUND_STEPS, rate=0.02 / (1 + turn))
+        return pa.table({"shard": table["shard"][:1], "weight": [counts.sum()], "weights": [pickle.dumps(model.weights)]})
+
+    shards = rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)))
+    for turn in range(ROUNDS):
+        found = sorted(shards.groupBy("shard").applyInArrow(learn, "shard long, weight double, weights binary").collect())
+        share = np.array([r["weight"] for r in found]) / sum(r["weight"] for r in found)
+        learned = [pickle.loads(r["weights"]) for r in found]
+        model.weights = {name: sum(s * w[name] for s, w in zip(share, learned)) for name in model.weights}
     return model
 
 

@@ -64,7 +64,8 @@ class Encoder:
         for word in [w for w in new if not w or w[-1].isspace()]:
             memo[word] = self._ids(word if word[:1] == "\n" else " " + word)
             new.discard(word)
-        stems = {word: stem for word in new if (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha()}
+        # A letter that lower-casing turns into several characters may end in a mark of its own.
+        stems = {word: stem for word in new if (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha() and len(stem[-1].lower()) == 1}
         words = list((new - stems.keys()) | (set(stems.values()) - memo.keys()))
         for i in range(0, len(words), 2000):
             self._learn(words[i:i + 2000])

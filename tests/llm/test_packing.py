@@ -14,7 +14,7 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 # Made up for the test: odd spaces, marks and lines.
 ODD_TEXTS = ["", " ", "\n", "  two  spaces ", " lead", "tail ", "tail\n", "a\nb", "a \nb", "a\n b", "a\t b\tc", "x\n\n\ny",
              "It's 12 o'clock, isn't it?", "é ́x", "a b  c", "\x1c \x1cx y", "日本語 テスト。", "ß Éa İz Σας",
-             "tab\t", "a   b", "###a$$$ b%%%", "end.\nNext line here\nand more", None]
+             "tab\t", "a   b", "###a$$$ b%%%", "a İ. b", "Ali İ, Veli", "a xİ. b", "end.\nNext line here\nand more", None]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
