@@ -25,7 +25,7 @@ from fleetstream.llm.common import fold, labelled_texts, read_table, stored
 SAMPLE_DOCUMENTS = 6000
 #: Common words in the ordinary dictionary.
 ORDINARY_WORDS = 4000
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 250_000
 FEATURES = 6
 #: Bytes of a compressed word, and of a difference, that are told apart.
 _LONGEST, _WIDEST = 48, 30
