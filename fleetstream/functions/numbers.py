@@ -31,6 +31,14 @@ def reading(value: Column) -> Column:
             .otherwise(F.lit(0.0)))
 
 
+def any_number(value: Column) -> Column:
+    """A VARIANT that is a number of any size, or text in plain decimal notation, as a double; else null."""
+    kind = F.schema_of_variant(value)
+    text = F.try_variant_get(value, "$", "string")
+    return (F.when((kind == "STRING") & text.rlike(PLAIN_DECIMAL), text.cast("double"))
+            .when(kind.rlike(_NUMERIC_KINDS), F.try_variant_get(value, "$", "double")))
+
+
 def plain_text(value: Column) -> Column:
     """A VARIANT as text, a number by its value: 1, 1.0 and 1e0 all give "1"."""
     text = F.try_variant_get(value, "$", "string")

@@ -38,15 +38,12 @@ def heartbeat_outages(counters: list[DataFrame], last_day: dt.date) -> DataFrame
             .select("vclid", "from_day", "to_day", (F.date_diff("to_day", "from_day") + 1).alias("days"), "ongoing"))
 
 
-def _latest_fix(frames: DataFrame, zone: str) -> DataFrame:
-    """Each frame's latest point with a time and a place, as ``fix``; null without one.
-
-    A frame's points are compared before anything is shuffled.
-    """
-    points = frame_ops.explode_track(frames, zone).filter(
-        F.col("point_instant").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    return points.select("vehicle", F.struct(
-        "point_instant", "kafka_ts", "partition", "offset", "point_no", "utc_time", "lon", "lat", "speed").alias("fix"))
+def fixes(frames: DataFrame, zone: str = times.DEFAULT_ZONE) -> DataFrame:
+    """Points with a time and a place, by vehicle: the registry key of accepted ``frames``."""
+    named = frames.select("partition", "offset", "kafka_ts", F.col("vehicle_key").alias("vehicle"), "gps_points", "alt_points", "gps", "alt")
+    return (frame_ops.explode_track(named, zone)
+            .filter(F.col("point_instant").isNotNull() & F.col("lon").isNotNull() & F.col("lat").isNotNull())
+            .select("vehicle", "point_instant", "kafka_ts", "partition", "offset", "point_no", "utc_time", "lon", "lat", "speed"))
 
 
 def fleet_status(frames: DataFrame, notifications: DataFrame, packets: DataFrame, registry: DataFrame,
@@ -62,23 +59,23 @@ def fleet_status(frames: DataFrame, notifications: DataFrame, packets: DataFrame
         return (df.groupBy(F.col(vehicle).alias("vehicle")).agg(F.max("kafka_ts").alias("_at"))
                 .select("vehicle", F.col("_at").alias(f"last_{feed}")))
 
-    named = frames.withColumn("vehicle", F.col("vehicle_key"))
+    latest = F.max(F.struct("point_instant", "kafka_ts", "partition", "offset", "point_no", "utc_time", "lon", "lat", "speed"))
     parts = [
         registry.select(F.col("device_key").alias("vehicle"), F.struct("plate", "imei").alias("_registered")),
-        contacts(named, "vehicle", "frame"),
+        contacts(frames, "vehicle_key", "frame"),
         contacts(notifications, "vclid", "notification"),
         contacts(packets, "device_id", "packet"),
-        _latest_fix(named, zone).groupBy("vehicle").agg(F.max("fix").alias("fix")),
+        fixes(frames, zone).groupBy("vehicle").agg(latest.alias("fix")),
     ]
     stacked = parts[0]
     for part in parts[1:]:
         stacked = stacked.unionByName(part, allowMissingColumns=True)
-    latest = (stacked.filter(F.col("vehicle").isNotNull() & ~F.col("vehicle").isin(MISSING_IDS))
-              .groupBy("vehicle").agg(F.max("_registered").alias("_registered"), F.max("fix").alias("fix"),
-                                      *[F.max(f"last_{feed}").alias(f"last_{feed}") for feed in FEEDS]))
+    reduced = (stacked.filter(F.col("vehicle").isNotNull() & ~F.col("vehicle").isin(MISSING_IDS))
+               .groupBy("vehicle").agg(F.max("_registered").alias("_registered"), F.max("fix").alias("fix"),
+                                       *[F.max(f"last_{feed}").alias(f"last_{feed}") for feed in FEEDS]))
     registered = F.col("_registered").isNotNull()
     own = lambda name: F.when(registered, F.col(f"_registered.{name}")).otherwise(F.lit("")).alias(name)
-    return latest.select(
+    return reduced.select(
         "vehicle", registered.alias("registered"), own("plate"), own("imei"),
         *[f"last_{feed}" for feed in FEEDS], F.greatest(*[f"last_{feed}" for feed in FEEDS]).alias("last_contact"),
         F.col("fix.utc_time").alias("fix_time"), "fix.lon", "fix.lat", "fix.speed")

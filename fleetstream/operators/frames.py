@@ -41,9 +41,11 @@ def _value_array(params: Column, signal: str) -> Column:
     return F.try_variant_get(_samples(params, signal), "$[0].Value", "array<variant>")
 
 
-def decode_frames(messages: DataFrame) -> DataFrame:
+def decode_frames(messages: DataFrame, with_signals: bool = False) -> DataFrame:
     """One row per delivered message with its reject reason and frame columns.
 
+    ``with_signals`` adds ``signals``, all members of Parameter by name.
+
     ``reason`` is null for an accepted frame.  Copies of a message are not
     removed here; they are identical rows and give identical results.
     """
@@ -86,6 +88,7 @@ def decode_frames(messages: DataFrame) -> DataFrame:
             F.try_variant_get(p, f"$.{name}", "string").alias(name)
             for name in schemas.GPS_POINT_FIELDS])).alias("gps"),
         F.transform(alt, lambda a: F.try_variant_get(a, "$.Altitude", "string")).alias("alt"),
+        *[params.alias("signals")] * with_signals,
     )
 
 

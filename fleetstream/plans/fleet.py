@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions.times import DEFAULT_ZONE
-from fleetstream.operators import counters, faults, fleet, trips
+from fleetstream.operators import counters, faults, fleet, signals, trips
 from fleetstream.operators import frames as frame_ops
 from fleetstream.operators import notifications as note_ops
 from fleetstream.operators import packets as packet_ops
@@ -19,6 +19,7 @@ from fleetstream.plans.packets import merge_packet_counts
 from fleetstream.session import run_folder
 from fleetstream.sinks.counters import CounterStore
 from fleetstream.sinks.feeds import FeedSink, publish, write_batch
+from fleetstream.sinks.tables import append_new
 
 # The end and the start of the reporting month.
 DEFAULT_LAST_DAY = dt.date(2026, 3, 28)
@@ -39,6 +40,25 @@ def fault_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return faults.episodes(faults.fault_lists(inputs.packets(spark, data_dir)))
 
 
+def fault_positions(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Where each truck was, and how fast it drove, when a fault appeared."""
+    frames = frame_ops.accepted(frame_ops.decode_frames(inputs.frames(spark, data_dir)))
+    return faults.fault_positions(fault_episodes(spark, data_dir), fleet.fixes(frames, zone))
+
+
+def signal_history(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, folder: str | None = None) -> DataFrame:
+    """The table of every single-valued signal of every frame, after adding the given frames.
+
+    The table lives under ``folder`` (by default a new one), in a partition per
+    local day, with rejected frames beside it.  Messages that it holds already
+    add nothing.
+    """
+    folder = folder or run_folder(spark, "signal_history")
+    messages = inputs.frames(spark, data_dir)
+    append_new(frame_ops.frame_rejects(messages), f"{folder}/rejects", ["partition", "offset"])
+    return append_new(signals.signal_rows(messages, zone), f"{folder}/signals", ["partition", "offset"], "day")
+
+
 def trip_fuel(spark: SparkSession, data_dir: str, pause_minutes: float = trips.DEFAULT_PAUSE_MINUTES,
               zone: str = DEFAULT_ZONE) -> DataFrame:
     """Distance by odometer, fuel used and new faults of every trip."""
