@@ -14,7 +14,7 @@ def append_new(rows: DataFrame, path: str, key: list[str], partition: str | None
     the new rows lie in are searched.
     """
     spark = rows.sparkSession
-    read = lambda: spark.read.schema(rows.schema).parquet(path)
+    read = lambda: spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     new, on = rows, [*key, *[partition] * (partition is not None)]
     try:
         new = rows.join(read().select(*on).distinct(), on, "left_anti")

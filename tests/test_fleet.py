@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import re
 import tempfile
 
 import pytest
@@ -132,6 +133,42 @@ def test_episodes_of_made_up_lists(spark):
                      ("1", "3", 1): (1, -5, -5, 10), ("1", "3", 2): (1, 20, 20, 30), ("1", "3", 3): (1, 3_600_020, 3_600_020, None)}
 
 
+def test_fault_positions(spark, data, accepted):
+    fixes = {}
+    for (p, o, i), point in bf.track_points(accepted).items():
+        if point["instant"] and point["lon"] is not None and point["lat"] is not None:
+            ms = int(point["instant"].timestamp()) * 1000
+            fixes.setdefault(point["device_id"][4:], []).append(
+                ((ms, accepted[p, o]["kafka_ts"], p, o, i), tuple(point[c] for c in ("utc_time", "lon", "lat", "speed"))))
+    expected = {}
+    for key, e in python_episodes(python_lists(data)).items():
+        before = [f for f in fixes.get(key[0], []) if f[0][0] <= e["first_ms"]]
+        expected[key] = max(before)[1] if before else (None,) * 4
+    got = keyed(fleet.fault_positions(spark, data), EPISODE)
+    assert {k: tuple(v[c] for c in ("fix_time", "lon", "lat", "speed")) for k, v in got.items()} == expected
+
+
+def test_signal_history(spark, data, accepted):
+    folder = tempfile.mkdtemp(prefix="signals-")
+    values = {(r["partition"], r["offset"]): r["value"] for r in rows(data, "telemetry_frames")}
+    expected = {}
+    for (p, o), f in accepted.items():
+        for signal, samples in json.loads(values[p, o])["Parameter"].items():
+            for i, sample in enumerate(samples if isinstance(samples, list) else []):
+                v = sample.get("Value") if isinstance(sample, dict) else None
+                if isinstance(v, (list, dict)):
+                    continue
+                text = str(v).lower() if isinstance(v, bool) else v if isinstance(v, str) else None
+                plain = isinstance(v, str) and re.fullmatch(r"-?[0-9]+([.][0-9]+)?", v)
+                number = float(v) if plain or isinstance(v, (int, float)) and not isinstance(v, bool) else None
+                expected[p, o, signal, i] = (f["device_id"], (f["kafka_ts"] + bf.SHANGHAI).date(), text, number)
+    for _ in range(2):  # stored messages add nothing
+        got = keyed(fleet.signal_history(spark, data, folder=folder), ["partition", "offset", "signal", "sample_no"])
+        assert {k: tuple(v[c] for c in ("device_id", "day", "text", "number")) for k, v in got.items()} == expected
+    rejects = [tuple(r) for r in spark.read.parquet(f"{folder}/rejects").select("partition", "offset").collect()]
+    assert sorted(rejects) == sorted(values.keys() - accepted.keys())
+
+
 def test_trip_fuel(spark, data, accepted):
     plates = bf.registry(rows(data, "vehicles"))
     begun = {}
