@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.functions.times import DEFAULT_ZONE
-from fleetstream.operators import counters, faults, fleet, signals, trips
+from fleetstream.operators import counters, faults, fleet, risk, signals, trips
 from fleetstream.operators import frames as frame_ops
 from fleetstream.operators import notifications as note_ops
 from fleetstream.operators import packets as packet_ops
@@ -24,6 +24,8 @@ from fleetstream.sinks.tables import append_new
 # The end and the start of the reporting month.
 DEFAULT_LAST_DAY = dt.date(2026, 3, 28)
 DEFAULT_FIRST_DAY = "2026-03-01"
+# The start of a local day, with a week of messages after it to compare with.
+DEFAULT_AS_OF = dt.datetime(2026, 3, 22, tzinfo=dt.timezone(dt.timedelta(hours=8)))
 
 STORED_TABLES = {"notifications": "notification_counters", "packets": "packet_counters"}
 
@@ -46,6 +48,11 @@ def fault_positions(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE
     return faults.fault_positions(fault_episodes(spark, data_dir), fleet.fixes(frames, zone))
 
 
+def fault_risk(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Each truck's chance of a new fault in the week after ``as_of``."""
+    return risk.fault_risk(inputs.packets(spark, data_dir), as_of)
+
+
 def signal_history(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE, folder: str | None = None) -> DataFrame:
     """The table of every single-valued signal of every frame, after adding the given frames.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import brute_force as bf
 from fleetstream import schemas
 from fleetstream.functions import times
-from fleetstream.operators import faults, trips
+from fleetstream.operators import faults, risk, trips
 from fleetstream.plans import fleet, inputs, notifications, packets
 from fleetstream.sinks.feeds import FeedSink
 from tables import data_dirs, keyed, rows
@@ -264,3 +264,25 @@ def test_recounted_counters(spark, data):
     assert lines.filter("line_no is not null").count() == notifications.notification_rejects(spark, data).count()
     assert lines.filter("line_no is null").count() == notifications.batch_rejects(spark, data).count()
     assert spark.read.parquet(f"{folder}/rejects/packets").count() == packets.packet_rejects(spark, data).count()
+
+
+def test_fault_risk_is_learned_from_earlier_packets_only(spark):
+    data, as_of = data_dirs()[0], fleet.DEFAULT_AS_OF
+    found = {r["device_id"]: r["risk"] for r in fleet.fault_risk(spark, data).collect()}
+    earlier = [p for p in rows(data, "packets") if p["kafka_ts"] < naive(as_of)]
+    assert found.keys() == {p["device_id"] for p in earlier} - {None, ""}
+    again = risk.fault_risk(inputs.packets(spark, data).filter(F.col("kafka_ts") < as_of), as_of)
+    assert {r["device_id"]: r["risk"] for r in again.collect()} == pytest.approx(found)
+    start = int(as_of.timestamp() * 1000)
+    hit = {k[0] for k, e in python_episodes(python_lists(data)).items() if start <= e["first_ms"] < start + 7 * 86_400_000}
+    share = sum(d in hit for d in found) / len(found)
+    error = sum((r - (d in hit)) ** 2 for d, r in found.items()) / len(found)
+    assert error < 0.95 * share * (1 - share)
+
+
+def test_fault_risk_without_any_faults(spark):
+    # Made up: heartbeats only, so that there is nothing to learn.
+    beats = [(0, i, dt.datetime(2026, 3, 1 + i), "T", {"kmxTimeStamp3": "10001", "MsgTime@long": "0"}, None) for i in range(15)]
+    packets_ = spark.createDataFrame(beats, schemas.PACKETS)
+    assert [tuple(r) for r in risk.fault_risk(packets_, fleet.DEFAULT_AS_OF).collect()] == [("T", 0.0)]
+    assert risk.fault_risk(packets_.limit(0), fleet.DEFAULT_AS_OF).count() == 0
