@@ -48,9 +48,11 @@ def shared_parts(grams: np.ndarray, percent: int) -> np.ndarray:
     """Keys of a set's parts.  Unequal sets that are similar enough have one in common.
 
     Each n-gram in which two sets differ changes one part.  A set with more filled
-    parts than that keeps one of them, so keys of empty parts, which unrelated
-    sets would share, are not needed.  A set with too few filled parts is dealt
-    again by another hash.
+    parts than that has one unchanged.  Parts are put in an order that depends on
+    their n-grams alone, larger ones first: fewer changed parts than two sets can
+    differ in come before the first unchanged one, so the rest needs no keys.  These
+    are the small parts, which unrelated sets often share.  A set with too few
+    filled parts gives them all and is dealt again by another hash.
     """
     size = len(grams)
     own = int(np.searchsorted(_CLASS_STARTS, size, side="right")) - 1
@@ -72,9 +74,11 @@ def shared_parts(grams: np.ndarray, percent: int) -> np.ndarray:
             part = (dealt % np.uint64(parts)).astype(np.int64)
             total = np.zeros(parts, np.uint64)
             np.add.at(total, part, mix(dealt))
-            where = np.flatnonzero(np.bincount(part, minlength=parts))
-            keys.append(mix(total[where] + mix(where.astype(np.uint64) + name)))
+            sizes = np.bincount(part, minlength=parts)
+            where = np.flatnonzero(sizes)
+            found = mix(total[where] + mix(where.astype(np.uint64) + name))
             filled = len(where)
+            keys.append(found if filled <= differ else found[np.lexsort((found, -sizes[where]))[:differ + 1]])
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
