@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetstream.llm.common import read_table, stored
+from fleetstream.llm.common import likely_members, read_table, stored
 from fleetstream.llm.words import words
 
 WINDOW = 13
@@ -57,15 +57,18 @@ def matches(index: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
     rarest = (weighted.withColumn("rare", F.slice(F.array_sort(F.collect_list("rarity").over(ahead)), 1, 2))
               .withColumn("needed", F.least(width, F.lit(2)))
               .where((F.col("at") <= F.col("n") - width) & (F.size("rare") == F.col("needed"))))
-    anchors = (rarest.select("item", F.explode("rare").alias("r"), "needed")
-               .select("item", "needed", "r.at", "r.term").distinct())
-    places = (postings.join(anchors, "term")
-              .groupBy("doc_id", "item", "needed", (F.col("pos") - F.col("at")).alias("diagonal"))
-              .agg(F.count_distinct("at").alias("agreeing")).where("agreeing >= needed")
-              .select("doc_id", "item", "diagonal"))
+    # Written first, so that Spark knows its size and need not shuffle all postings for a short list.
+    anchors = stored(rarest.select("item", F.explode("rare").alias("r"), "needed")
+                     .select("item", "needed", "r.at", "r.term").distinct(), "rare-words")
+    places = stored(postings.join(anchors, "term")
+                    .groupBy("doc_id", "item", "needed", (F.col("pos") - F.col("at")).alias("diagonal"))
+                    .agg(F.count_distinct("at").alias("agreeing")).where("agreeing >= needed")
+                    .select("doc_id", "item", "diagonal"), "passage-places")
     expected = (places.join(items, "item")
                 .select("doc_id", "item", "item_id", "n", "at", "diagonal", "term", (F.col("diagonal") + F.col("at")).alias("pos")))
-    standing = expected.join(postings.distinct(), ["doc_id", "pos", "term"])
+    # Only the postings of documents with such a place are shuffled.
+    near = likely_members(postings, places, "doc_id").distinct()
+    standing = expected.join(near, ["doc_id", "pos", "term"])
     diagonal = Window.partitionBy("doc_id", "item", "diagonal")
     run = Window.partitionBy("doc_id", "item", "diagonal", "run")
     within = diagonal.orderBy("at").rangeBetween(0, window - 1)

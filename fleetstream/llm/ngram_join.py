@@ -2,8 +2,10 @@
 
 Equal sets are made one first.  To bring sets together that may be similar, each is
 dealt by hash into more parts than two similar sets can differ in, so that such
-sets have a part in common that is not empty.  Sets that share parts form families.  A family's sets,
-each in one global order of the n-grams, are stored in a prefix tree; walking it
+sets have a part in common that is not empty.  Sets that share parts form families,
+which are divided further by short sketches that bound how far two sets differ: many
+texts with a passage in common are chained to one another without being similar.
+A family's sets, each in one global order of the n-grams, are stored in a prefix tree; walking it
 counts the overlap with all other sets at once, shared prefixes a single time, and
 leaves a branch as soon as too few n-grams remain to reach the threshold.
 """
@@ -22,6 +24,8 @@ from fleetstream.llm.components import connected_components
 
 #: A family is walked in chunks of at most this many sets and about this many n-grams.
 CHUNK_SETS, CHUNK_GRAMS = 256, 1 << 17
+#: Sketches take about a thirtieth of the room of n-grams or less, so more are compared at once.
+CHUNK_SKETCHES, CHUNK_SKETCHED_GRAMS = 8192, 1 << 22
 #: Size classes grow by half; similar sets lie in the same class or the next.
 _CLASS_STARTS = np.unique(np.ceil(1.5 ** np.arange(90)).astype(np.float64)).astype(np.int64)
 
@@ -82,8 +86,20 @@ def shared_parts(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
+def sketch(grams: np.ndarray) -> bytes:
+    """For each of some places, whether an odd number of the set's n-grams is dealt there.
+
+    Each n-gram in which two sets differ changes one place, so they differ in at
+    least as many n-grams as places.  There are at least 64 places and one to two
+    for each n-gram, a power of two.
+    """
+    places = 1 << max(6, len(grams).bit_length())
+    dealt = (mix(grams) % np.uint64(places)).astype(np.int64)
+    return np.packbits((np.bincount(dealt, minlength=places) & 1).astype(np.uint8)).tobytes()
+
+
 def summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, n (set size), same (equal for equal sets) and parts of every document."""
+    """doc_id, n (set size), same (equal for equal sets), parts and sketch of every document."""
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
@@ -94,10 +110,11 @@ def summaries(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 same = np.array([mix(g).sum(dtype=np.uint64) for g in sets], np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.array([len(g) for g in sets], pa.int64()), pa.array(same.view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts).view(np.int64)))],
-                    names=["doc_id", "n", "same", "parts"])
+                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(parts).view(np.int64))),
+                     pa.array([sketch(g) for g in sets], pa.binary())],
+                    names=["doc_id", "n", "same", "parts", "sketch"])
 
-    return docs.mapInArrow(summarise, "doc_id long, n long, same long, parts array<long>")
+    return docs.mapInArrow(summarise, "doc_id long, n long, same long, parts array<long>, sketch binary")
 
 
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,6 +160,63 @@ def families(parts: DataFrame) -> DataFrame:
     return connected_components(found.where("key is null").select("a", "b").union(across))
 
 
+def chunked(members: DataFrame, most_sets: int, most_grams: int) -> DataFrame:
+    """Adds chunk: sets of similar size within each component, numbered apart for each range of sizes."""
+    size_range = F.floor(F.log2("n") * 4)
+    order = Window.partitionBy("component", size_range).orderBy("n", "doc_id")
+    return members.withColumn("chunk", F.shiftleft(size_range, 40) + F.greatest(
+        F.floor((F.row_number().over(order) - 1) / most_sets), F.floor((F.sum("n").over(order) - F.col("n")) / most_grams)))
+
+
+def chunk_sides(members: DataFrame, percent: int) -> DataFrame:
+    """The chunks of all pairs that may hold similar sets: component, left, right, chunk (either), is_left, is_right."""
+    chunks = members.groupBy("component", "chunk").agg(F.min("n").alias("least"), F.max("n").alias("most"))
+    right = chunks.select("component", F.col("chunk").alias("right"), F.col("least").alias("right_least"))
+    pairs = chunks.withColumnRenamed("chunk", "left").join(right, "component").where(
+        (F.col("left") <= F.col("right")) & (F.col("right_least") * percent <= F.col("most") * 100))
+    return (pairs.select("component", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("chunk"))
+            .withColumns({"is_left": F.col("chunk") == F.col("left"), "is_right": F.col("chunk") == F.col("right")}))
+
+
+def _folded(sketches: list[bytes], places: int) -> np.ndarray:
+    """Sketches as rows of 64-bit numbers, brought to the same number of places."""
+    rows = np.empty((len(sketches), places // 64), np.uint64)
+    for i, s in enumerate(sketches):
+        rows[i] = np.bitwise_xor.reduce(np.frombuffer(s, np.uint64).reshape(-1, places // 64), axis=0)
+    return rows
+
+
+def _join_sketches(percent: int):
+    def join(table: pa.Table) -> pa.Table:
+        docs, n = table["doc_id"].to_numpy(), table["n"].to_numpy()
+        sketches = table["sketch"].to_pylist()
+        rows = _folded(sketches, 8 * min(map(len, sketches)))
+        left, right = (np.flatnonzero(table[c].to_numpy(zero_copy_only=False)) for c in ("is_left", "is_right"))
+        others, sizes = rows[right], n[right]
+        group, edges = np.arange(len(docs)), []
+        for i in left:
+            differ = np.bitwise_count(others ^ rows[i]).sum(axis=1, dtype=np.int64)
+            near = right[differ * (100 + percent) <= (sizes + n[i]) * (100 - percent)]
+            # One edge to each group not linked yet keeps all of them together.
+            groups, first = np.unique(group[near], return_index=True)
+            apart = groups != group[i]
+            if apart.any():
+                edges += [(docs[i], docs[j]) for j in near[first[apart]]]
+                group[np.isin(group, groups)] = group[i]
+        return pa.table({c: pa.array([int(e[k]) for e in edges], pa.int64()) for k, c in enumerate("ab")})
+
+    return join
+
+
+def divided(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """node and component: the sets of each component that sketches cannot tell apart, directly or in steps."""
+    members = stored(chunked(members, CHUNK_SKETCHES, CHUNK_SKETCHED_GRAMS), "wide-families")
+    rows = members.select("doc_id", "component", "chunk", "n").join(sketches, ["doc_id", "n"])
+    edges = (rows.join(chunk_sides(members, percent), ["component", "chunk"]).groupBy("component", "left", "right")
+             .applyInArrow(_join_sketches(percent), "a long, b long"))
+    return connected_components(stored(edges, "alike-sketches"))
+
+
 def walk_tree(tree: list[np.ndarray], others: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each set of the tree, which of the others are similar enough.
 
@@ -238,19 +312,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
         F.min("doc_id").alias("first"), F.count_distinct("doc_id").alias("copies")), "equal-sets")
     # One of each set of equals stands for all.
     distinct = every.where("size(parts) > 0").join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    found = families(distinct.select("doc_id", "parts")).withColumnRenamed("node", "doc_id")
-
-    # Chunks of similar size within each family, numbered apart for each range of sizes.
-    size_range = F.floor(F.log2("n") * 4)
-    order = Window.partitionBy("component", size_range).orderBy("n", "doc_id")
-    sized = equal.select(F.col("first").alias("doc_id"), "n", "copies").join(found, "doc_id")
-    members = stored(sized.withColumn("chunk", F.shiftleft(size_range, 40) + F.greatest(
-        F.floor((F.row_number().over(order) - 1) / CHUNK_SETS), F.floor((F.sum("n").over(order) - F.col("n")) / CHUNK_GRAMS))),
-        "families")
-    chunks = members.groupBy("component", "chunk").agg(F.min("n").alias("least"), F.max("n").alias("most"))
-    right = chunks.select("component", F.col("chunk").alias("right"), F.col("least").alias("right_least"))
-    pairs = chunks.withColumnRenamed("chunk", "left").join(right, "component").where(
-        (F.col("left") <= F.col("right")) & (F.col("right_least") * percent <= F.col("most") * 100)).select("component", "left", "right")
+    wide = families(distinct.select("doc_id", "parts")).withColumnRenamed("node", "doc_id")
+    sized = equal.select(F.col("first").alias("doc_id"), "n", "copies")
+    sketches = likely_members(every.select("doc_id", "n", "sketch"), wide, "doc_id").distinct()
+    found = divided(sized.join(wide, "doc_id"), sketches, percent).withColumnRenamed("node", "doc_id")
+    members = stored(chunked(sized.join(found, "doc_id"), CHUNK_SETS, CHUNK_GRAMS), "families")
 
     def to_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -262,9 +328,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
 
     rows = (members.select("doc_id", "component", "chunk", "copies").join(likely_members(texts, members, "doc_id"), "doc_id")
             .mapInArrow(to_grams, "doc_id long, component long, chunk long, copies long, grams binary"))
-    sides = pairs.select("component", "left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("chunk"))
-    joined = stored(rows.join(sides, ["component", "chunk"])
-                    .withColumns({"is_left": F.col("chunk") == F.col("left"), "is_right": F.col("chunk") == F.col("right")})
+    joined = stored(rows.join(chunk_sides(members, percent), ["component", "chunk"])
                     .groupBy("component", "left", "right").applyInArrow(_join_chunks(percent), "a long, b long, links long"), "links")
     groups = connected_components(joined.where("a <> b").select("a", "b")).withColumnRenamed("node", "first")
     links = joined.where("a = b").groupBy(F.col("a").alias("first")).agg(F.sum("links").alias("links"))
