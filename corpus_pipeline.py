@@ -43,7 +43,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Places of all token pieces in sequences of 1024 tokens."""
-    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"))
+    # Executors still hold memory of the stages before, so workers remember fewer words than by default.
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), memo_pieces=150_000)
 
 
 STAGES = [

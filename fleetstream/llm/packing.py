@@ -21,20 +21,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetstream.llm.common import read_table, stored
-from fleetstream.llm.tokens import encoder, tokenizer_path
+from fleetstream.llm.tokens import MEMO_PIECES, encoder, tokenizer_path
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 SLOTS = "length long, first_rank long, end_rank long, per_sequence long, place long, first_sequence long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, with_ids: bool = False,
+                 memo_pieces: int = MEMO_PIECES) -> DataFrame:
     """Token pieces of every document with its end id, each at most ``capacity`` long.
 
     A null text is empty and gives the end id alone.  Where a document does
     not divide evenly, its first piece is the shorter one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = encoder(tokenizer)
+        own = encoder(tokenizer, memo_pieces)
         end = np.array([end_id], "<u4")
         for batch in batches:
             for part in range(0, len(batch), 500):
@@ -170,14 +171,16 @@ def packing_plan(histogram: dict[int, int], capacity: int, groups: int = 96, sma
     return slots
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, with_ids: bool = False) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024, with_ids: bool = False,
+         memo_pieces: int = MEMO_PIECES) -> DataFrame:
     """Place every token piece of the documents in a sequence of ``capacity`` tokens.
 
     Columns: doc_id, piece, start, length, ids_crc32, (ids,) sequence_id, offset.
-    Repeated rows are packed each; an empty table gives no rows.
+    Repeated rows are packed each; an empty table gives no rows.  Every Python
+    worker remembers the tokens of about ``memo_pieces`` words.
     """
     spark = docs.sparkSession
-    pieces = stored(token_pieces(docs, tokenizer, end_id, capacity, with_ids), "packing-pieces")
+    pieces = stored(token_pieces(docs, tokenizer, end_id, capacity, with_ids, memo_pieces), "packing-pieces")
     # Parts keep the pieces of a frequent length out of one task.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     pieces = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(parts)))

@@ -15,7 +15,7 @@ from itertools import islice
 
 import numpy as np
 
-#: The memo is cut to half beyond this many pieces (about 200 MB).
+#: By default, the memo is cut to half beyond this many pieces (about 200 MB).
 MEMO_PIECES = 1_000_000
 _TWO_SPACES = re.compile(r"\s\s")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
@@ -29,13 +29,17 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class Encoder:
-    """Encodes texts with one tokenizers file, without adding special tokens."""
+    """Encodes texts with one tokenizers file, without adding special tokens.
 
-    def __init__(self, path: str) -> None:
+    A smaller memo takes less memory and more time; the ids are the same.
+    """
+
+    def __init__(self, path: str, memo_pieces: int = MEMO_PIECES) -> None:
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self.dtype = np.dtype("<u2" if self.vocabulary <= 1 << 16 else "<u4")
+        self._memo_pieces = memo_pieces
         self._after_space: dict[str, bytes] = {}
         self._as_is: dict[str, bytes] = {}
 
@@ -74,9 +78,9 @@ class Encoder:
 
     def _shorten(self) -> None:
         """Forget the pieces learned last: frequent ones come early and stay."""
-        if len(self._after_space) > MEMO_PIECES:
-            self._after_space = dict(islice(self._after_space.items(), MEMO_PIECES // 2))
-        if len(self._as_is) > MEMO_PIECES:
+        if len(self._after_space) > self._memo_pieces:
+            self._after_space = dict(islice(self._after_space.items(), self._memo_pieces // 2))
+        if len(self._as_is) > self._memo_pieces:
             self._as_is.clear()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -99,6 +103,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
+def encoder(path: str, memo_pieces: int = MEMO_PIECES) -> Encoder:
     """One encoder per file and Python worker."""
-    return Encoder(path)
+    return Encoder(path, memo_pieces)

@@ -40,6 +40,14 @@ def test_memo_agrees_on_any_text(coders, texts):
     check(coders, texts)
 
 
+def test_a_small_memo_stays_small_and_gives_the_same_ids(coders):
+    _, plain = coders
+    own = Encoder(os.path.join(FOLDER, "word_bpe_49k.json" if plain.get_vocab_size() < 50_000 else "byte_bpe_50k.json"), memo_pieces=200)
+    for i in range(20):
+        check((own, plain), [f"word x{i}y{j}, again z{j}." for j in range(50)])
+        assert len(own._after_space) <= 200 + 4 * 50
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 40), max_size=20))
 def test_plan_places_every_piece_once_without_gaps(histogram):
