@@ -25,14 +25,16 @@ UNKNOWN = "und"
 #: Letters and lower case of the first four Unicode planes; none beyond them is a letter.
 _PLANES = 0x40000
 _tables: list[np.ndarray] = []
+#: Bytes of text at a time.  The working arrays take about a hundred times as much,
+#: and what a worker once took it hardly gives back.
+_SLICE_BYTES = 1 << 17
 
 
 def _letters(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Lower-cased code points with every non-letter as a space; where letters are."""
     if not _tables:
-        chars = [chr(i) for i in range(_PLANES)]
-        _tables.append(np.array([c.isalpha() for c in chars] + [False]))
-        _tables.append(np.array([ord(c.lower()[0]) for c in chars] + [0], np.uint32))
+        _tables.append(np.fromiter((i < _PLANES and chr(i).isalpha() for i in range(_PLANES + 1)), bool, _PLANES + 1))
+        _tables.append(np.fromiter((ord(chr(i).lower()[0]) for i in range(_PLANES + 1)), np.uint32, _PLANES + 1))
     index = np.minimum(text, _PLANES)
     alpha = _tables[0][index]
     lowered = np.where(index < _PLANES, _tables[1][index], text)
@@ -71,7 +73,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for code, lang in enumerate(langs.dictionary.to_pylist()):
             total = counts.setdefault(lang, np.zeros(1 << BUCKET_BITS, np.int64))
             own = batch.column(1).filter(pa.compute.equal(langs.indices, code))
-            for _, _, grams, _ in ngram_slices(own, 1 << 20):
+            for _, _, grams, _ in ngram_slices(own, _SLICE_BYTES):
                 for bucket in grams:
                     total += np.bincount(bucket, minlength=len(total))
     for lang, total in counts.items():
@@ -106,7 +108,7 @@ def predict(model: LanguageModel, texts: pa.Array) -> tuple[np.ndarray, np.ndarr
     """Most likely language and its posterior probability, per text."""
     names = np.array([*model.langs, UNKNOWN], object)
     found, scores = [], []
-    limit = max(1 << 16, (1 << 22) // max(1, len(model.langs)))
+    limit = min(_SLICE_BYTES, max(1 << 14, (1 << 20) // max(1, len(model.langs))))
     for size, starts, grams, letters in ngram_slices(texts, limit):
         best, score = np.full(size, len(model.langs)), np.zeros(size)
         own = np.flatnonzero(letters > 0) if model.langs else []

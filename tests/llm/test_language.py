@@ -1,8 +1,11 @@
 """Language identification against a naive Bayes written out in plain Python."""
 
 import math
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetstream.llm import language
@@ -63,3 +66,21 @@ def test_nothing_learned(spark):
 def test_documents_without_a_language_go(spark, model):
     rows = spark.createDataFrame([(1, "the cat", "x"), (1, "the cat", "x"), (2, None, "x"), (3, "...", "x")], "doc_id long, text string, lang string")
     assert [r["doc_id"] for r in language.keep_identified(rows, model).collect()] == [1, 1]
+
+
+def test_learning_and_telling_take_little_memory():
+    # Made up for the test: many short texts in one batch.
+    text = "the cat sat on the mat, and über alles "
+    texts = pa.array([text] * 50_000)
+    batch = pa.RecordBatch.from_arrays([pa.array(["en"] * len(texts)), texts], names=["lang", "text"])
+    model = language.LanguageModel(["de", "en"], np.zeros((1 << language.BUCKET_BITS, 2), np.float32))
+    language.predict(model, texts[:1])
+    tracemalloc.start()
+    try:
+        counted = list(language._count(iter([batch])))
+        language.predict(model, texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(counted[0].column(2).to_pylist()) == 3 * len(text) * len(texts)
+    assert peak < 30e6
