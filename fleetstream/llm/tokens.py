@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: By default, the memo is cut to half beyond this many pieces (about 200 MB).
 MEMO_PIECES = 1_000_000
@@ -42,6 +45,21 @@ class Encoder:
         self._memo_pieces = memo_pieces
         self._after_space: dict[str, bytes] = {}
         self._as_is: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._lead, self._lowers = self._plain_words()
+
+    def _plain_words(self) -> tuple[str | None, bool]:
+        """What the model gets before a word of plain letters that follows a space, and whether in lower case.
+
+        The first is None where such a word does not reach the model whole.
+        """
+        steps, found = self._tokenizer, set()
+        for word in ("Probe", "Is", "UPPER"):
+            text = steps.normalizer.normalize_str(" " + word) if steps.normalizer else " " + word
+            parts = [p for p, _ in steps.pre_tokenizer.pre_tokenize_str(text)] if steps.pre_tokenizer else [text]
+            ends = [w for w in (word, word.lower()) if len(parts) == 1 and parts[0].endswith(w)]
+            found.add((parts[0].removesuffix(ends[0]), ends[0] != word) if ends else (None, False))
+        return found.pop() if len(found) == 1 else (None, False)
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
@@ -62,15 +80,33 @@ class Encoder:
         raw = ids.tobytes()
         self._after_space.update(zip(words, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
 
-    def _learn_all(self, new: set[str]) -> None:
+    def _learn_plain(self, words: list[str]) -> None:
+        """Encode new words of plain letters by the model alone: there is nothing to normalize or to part."""
+        lead, tokenize, ids, cuts = self._lead, self._model.tokenize, [], [0]
+        for word in words:
+            ids += [t.id for t in tokenize(lead + (word.lower() if self._lowers else word))]
+            cuts.append(len(ids) * self.dtype.itemsize)
+        raw = np.array(ids, self.dtype).tobytes()
+        self._after_space.update(zip(words, [raw[a:b] for a, b in pairwise(cuts)]))
+
+    def _learn_all(self, new: list[str]) -> None:
         memo = self._after_space
-        # What ends in a space would run into the next word.
-        for word in [w for w in new if not w or w[-1].isspace()]:
-            memo[word] = self._ids(word if word[:1] == "\n" else " " + word)
-            new.discard(word)
-        # A letter that lower-casing turns into several characters may end in a mark of its own.
-        stems = {word: stem for word in new if (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha() and len(stem[-1].lower()) == 1}
-        words = list((new - stems.keys()) | (set(stems.values()) - memo.keys()))
+        plain, words, stems = [], [], {}
+        for word in new:
+            if word.isalpha():
+                (plain if self._lead is not None and word.isascii() else words).append(word)
+            elif not word or word[-1].isspace():
+                # What ends in a space would run into the next word.
+                memo[word] = self._ids(word if word[:1] == "\n" else " " + word)
+            # A letter that lower-casing turns into several characters may end in a mark of its own.
+            elif (stem := word.rstrip(_MARKS)) != word and stem[-1:].isalpha() and len(stem[-1].lower()) == 1:
+                stems[word] = stem
+            else:
+                words.append(word)
+        for stem in set(stems.values()).difference(new):
+            if stem not in memo:
+                (plain if self._lead is not None and stem.isascii() and stem.isalpha() else words).append(stem)
+        self._learn_plain(plain)
         for i in range(0, len(words), 2000):
             self._learn(words[i:i + 2000])
         for word, stem in stems.items():
@@ -86,20 +122,39 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Token ids per text as little-endian integers of ``dtype``; a null has none."""
         self._shorten()
-        known = self._after_space.get
-        parts = [None if not t or _TWO_SPACES.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
-        found = [p and list(map(known, p[1:])) for p in parts]
-        new = {w for p, ids in zip(parts, found) if p and None in ids for w, i in zip(p[1:], ids) if i is None}
-        self._learn_all(new)
-        out = []
-        for text, part, ids in zip(texts, parts, found):
-            if part:
-                if None in ids:
-                    ids = map(self._after_space.__getitem__, part[1:])
-                out.append(self._piece(part[0]) + b"".join(ids))
-            else:
-                out.append(b"".join(map(self._piece, _BEFORE_SPACE.split(text))) if text else b"")
-        return out
+        spaced = [bool(t) and _TWO_SPACES.search(t) is not None for t in texts]
+        usual = self._by_words([t for t, s in zip(texts, spaced) if t and not s])
+        return [b"".join(map(self._piece, _BEFORE_SPACE.split(t))) if s else next(usual) if t else b""
+                for t, s in zip(texts, spaced)]
+
+    def _by_words(self, texts: list[str]) -> Iterator[bytes]:
+        """Token ids of texts without two spaces in a row; each distinct word is looked up once."""
+        if not texts:
+            return
+        if self._lowers:
+            # In other texts, an accent may join with a small letter only.
+            texts = [t.lower() if t.isascii() else t for t in texts]
+        parts = pc.split_pattern(pa.array([t.replace("\n", " \n") for t in texts], pa.large_string()), " ")
+        bounds = parts.offsets.to_numpy()
+        coded = parts.values.dictionary_encode()
+        codes = coded.indices.to_numpy()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        # The first word of a text has no space before it.
+        later = np.ones(len(codes), bool)
+        later[bounds[:-1]] = False
+        needed = np.zeros(len(words), bool)
+        needed[codes[later]] = True
+        found = list(map(self._after_space.get, words))
+        new = [i for i in np.flatnonzero(needed).tolist() if found[i] is None]
+        if new:
+            self._learn_all([words[i] for i in new])
+            for i in new:
+                found[i] = self._after_space[words[i]]
+        ids = pa.array(found, pa.large_binary()).take(coded.indices)
+        _, ends, data = ids.buffers()
+        ends, data = np.frombuffer(ends, np.int64), memoryview(data or b"")
+        for first, a, b in zip(codes[bounds[:-1]].tolist(), ends[bounds[:-1] + 1].tolist(), ends[bounds[1:]].tolist()):
+            yield self._piece(words[first]) + data[a:b]
 
 
 @lru_cache(maxsize=2)

@@ -48,6 +48,23 @@ def test_a_small_memo_stays_small_and_gives_the_same_ids(coders):
         assert len(own._after_space) <= 200 + 4 * 50
 
 
+def test_new_words_of_plain_letters_need_the_model_alone(coders):
+    _, plain = coders
+    own = Encoder(os.path.join(FOLDER, "word_bpe_49k.json" if plain.get_vocab_size() < 50_000 else "byte_bpe_50k.json"))
+    seen = []
+
+    class Watched:
+        def encode(self, text, **options):
+            seen.append(text)
+            return plain.encode(text, **options)
+
+    own._tokenizer = Watched()
+    # Made up for the test: words that no text before them had.
+    names = ["".join(chr(97 + i // 26**k % 26) for k in range(3)) for i in range(2000)]
+    check((own, plain), ["Start " + " ".join(f"qu{n} Or{n}, IT{n}" for n in names), "É " + " ".join(f"Z{n}." for n in names)])
+    assert sum(map(len, seen)) < 100
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 64), st.integers(1, 40), max_size=20))
 def test_plan_places_every_piece_once_without_gaps(histogram):
