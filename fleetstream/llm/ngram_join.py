@@ -26,13 +26,16 @@ from fleetstream.llm.components import connected_components
 CHUNK_SETS, CHUNK_GRAMS = 256, 1 << 17
 #: Sketches take about a thirtieth of the room of n-grams or less, so more are compared at once.
 CHUNK_SKETCHES, CHUNK_SKETCHED_GRAMS = 8192, 1 << 22
+#: Bytes of text at a time.  Hashing their words takes some thirty times as much, and
+#: what a worker once took it hardly gives back.
+_SLICE_BYTES = 1 << 18
 #: Size classes grow by half; similar sets lie in the same class or the next.
 _CLASS_STARTS = np.unique(np.ceil(1.5 ** np.arange(90)).astype(np.float64)).astype(np.int64)
 
 
 def gram_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
     """Per text the sorted hashes of its distinct runs of words; a shorter text is one run."""
-    for data, bounds in text_slices(texts):
+    for data, bounds in text_slices(texts, _SLICE_BYTES):
         data = LOWER[data]
         first, end, text = word_spans(data, bounds)
         hashes = word_hashes(data, first, end)

@@ -10,7 +10,7 @@ this is calibrated on labelled documents that the dictionaries have not seen.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +26,8 @@ SAMPLE_DOCUMENTS = 6000
 #: Common words in the ordinary dictionary.
 ORDINARY_WORDS = 4000
 MEMO_WORDS = 250_000
+#: Texts whose words are held at once; they take many times the room of the texts.
+TEXTS_AT_ONCE = 100
 FEATURES = 6
 #: Bytes of a compressed word, and of a difference, that are told apart.
 _LONGEST, _WIDEST = 48, 30
@@ -107,6 +109,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.features(texts) @ self.weights, -30, 30)))
 
 
+def by_parts(of: Callable[[list[str | None]], np.ndarray], texts: pa.Array) -> np.ndarray:
+    """The rows that ``of`` gives for all texts, from a few texts at a time."""
+    parts = [of(texts.slice(i, TEXTS_AT_ONCE).to_pylist()) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+    return np.concatenate(parts or [np.zeros(0)])
+
+
 def logistic_weights(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
     """Weights of a logistic regression by Newton's method; x has a column of ones first.
 
@@ -135,12 +143,14 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """word, and how many ordinary and toxic documents have it, from (label, text) rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter(), Counter()
-            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found[label].update(set(word_list(text)))
-            words = list(found[0].keys() | found[1].keys())
-            yield pa.RecordBatch.from_arrays([pa.array(words), *[pa.array([found[k][w] for w in words]) for k in (0, 1)]],
-                                             names=["word", "ordinary", "toxic"])
+            for at in range(0, len(batch), 500):
+                rows, found = batch.slice(at, 500), (Counter(), Counter())
+                for label, text in zip(rows.column(0).to_pylist(), rows.column(1)):
+                    found[label].update(set(word_list(text.as_py())))
+                words = list(found[0].keys() | found[1].keys())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(words, pa.string()), *[pa.array([found[k][w] for w in words], pa.int64()) for k in (0, 1)]],
+                    names=["word", "ordinary", "toxic"])
 
     return (texts.select("label", "text").mapInArrow(count, "word string, ordinary long, toxic long")
             .groupBy("word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
@@ -151,8 +161,10 @@ def evidence(texts: DataFrame, model: ToxicityModel) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         having, total, memo = np.zeros((2, _LONGEST + 1, _WIDEST + 1)), np.zeros(2), {}
         for batch in batches:
-            for label, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = set(word_list(text))
+            for label, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                if len(memo) > MEMO_WORDS:
+                    memo.clear()
+                words = set(word_list(text.as_py()))
                 new = [w for w in words if w not in memo]
                 memo.update(zip(new, map(tuple, model.cells(new).tolist())))
                 total[label] += 1
@@ -195,7 +207,7 @@ def fit(docs: DataFrame, labels: DataFrame, least_surprise: float = 15.0, least_
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = model.features(batch.column(3).to_pylist())
+            features = by_parts(model.features, batch.column(3))
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in range(3)], pa.array(features.tolist())],
                                              names=["doc_id", "label", "weight", "features"])
 
@@ -215,8 +227,7 @@ def toxicity_of(spark: SparkSession, model: ToxicityModel, text: str = "text") -
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = [shared.value.score(texts.slice(i, 500).to_pylist()) for i in range(0, len(texts), 500)]
-        return pa.array(np.concatenate(parts or [np.zeros(0)]))
+        return pa.array(by_parts(shared.value.score, texts))
 
     return score(F.col(text))
 

@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 
 from fleetstream.llm import toxicity
 from fleetstream.llm.toxicity import fit, toxicity_of
@@ -59,3 +62,18 @@ def test_nothing_to_learn_from(spark, documents):
     model = fit(documents([]), spark.createDataFrame([], "doc_id long, toxic int"))
     row = documents([(1, "some text")]).select(toxicity_of(spark, model).alias("s")).first()
     assert 0 <= row.s < 0.5
+
+
+def test_features_of_many_texts_take_little_memory():
+    rng = np.random.default_rng(8)
+    texts = pa.array([made_up(rng, False) for _ in range(50)] * 200)
+    model = toxicity.ToxicityModel([], ["the", "of"], np.zeros((49, 31)), np.zeros(toxicity.FEATURES))
+    some = toxicity.by_parts(model.features, texts[:50])
+    tracemalloc.start()
+    try:
+        found = toxicity.by_parts(model.features, texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert (found == np.tile(some, (200, 1))).all()
+    assert peak < 5e6
